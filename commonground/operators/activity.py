@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from commonground.operators.ranking import global_rank, top_k
 
-SIZE_ORDER = [F.col("comments").desc(), F.col("subreddit").asc()]
+def size_order(community: str = "subreddit") -> list:
+    """Comments descending, then name ascending in code-point order."""
+    return [F.col("comments").desc(), F.col(community).asc()]
 
 
 def project_columns(comments: DataFrame, columns=("author", "body", "created_utc", "score", "subreddit", "subreddit_id")) -> DataFrame:
@@ -60,12 +62,12 @@ def filter_by_communities(comments: DataFrame, selected: DataFrame | None, commu
 
 def rank_communities(sizes: DataFrame) -> DataFrame:
     """All communities numbered by comments descending, then name ascending."""
-    return global_rank(sizes, SIZE_ORDER)
+    return global_rank(sizes, size_order())
 
 
 def top_communities(sizes: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` largest communities with rank 1..n (ties by name)."""
-    return top_k(sizes, SIZE_ORDER, n)
+    return top_k(sizes, size_order(), n)
 
 
 def non_null_counts(comments: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ from commonground.functions.columns import keyed_sample_keep
 from commonground.operators import pairs as P
 from commonground.operators.ranking import rank_small, top_k
 
-OVERLAP_ORDER = [F.col("shared_authors").desc(), F.col("community_a").asc(), F.col("community_b").asc()]
+def overlap_order() -> list[Column]:
+    """Shared authors descending, then both names ascending: a total order on pairs."""
+    return [F.col("shared_authors").desc(), F.col("community_a").asc(), F.col("community_b").asc()]
 
 
 def keyed_sample(rows: DataFrame, fraction: float, seed: int = 42, key: str = "id") -> DataFrame:
@@ -105,4 +107,4 @@ def ranked_top_overlap(
     top = top_k(sizes, [F.col("comments").desc(), F.col("subreddit").asc()], n).select("subreddit")
     kept = rows.join(F.broadcast(top), "subreddit", "left_semi")
     _, _, counts = overlap_pairs(kept, threshold, activity=activity, block_size=block_size)
-    return rank_small(counts, OVERLAP_ORDER).select("community_a", "community_b", "shared_authors", "rank")
+    return rank_small(counts, overlap_order()).select("community_a", "community_b", "shared_authors", "rank")
