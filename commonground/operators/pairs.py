@@ -218,3 +218,23 @@ def ordered_pair_counts(
         F.col(community).alias("community_x"), F.col(community).alias("community_y"), "authors"
     )
     return fwd.unionByName(rev).unionByName(diag)
+
+
+def pair_array(sets: DataFrame, items: str = "communities") -> DataFrame:
+    """Adds ``pairs``: every ordered pair of an author's set, self-pairs included.
+
+    This is the k^2 form, kept for step-by-step inspection of small inputs;
+    :func:`member_pairs` is the scalable generator.
+    """
+    s = F.col(items)
+    return sets.withColumn(
+        "pairs",
+        F.flatten(
+            F.transform(s, lambda x: F.transform(s, lambda y: F.struct(x.alias("community_a"), y.alias("community_b"))))
+        ),
+    )
+
+
+def explode_pairs(with_pairs: DataFrame, keep: Sequence[str] = ("author",)) -> DataFrame:
+    """One row per element of the ``pairs`` array."""
+    return with_pairs.select(*keep, F.inline("pairs"))
