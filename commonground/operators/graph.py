@@ -94,8 +94,7 @@ def triangles(counts: DataFrame) -> DataFrame:
         F.when(a_first, F.col("community_b")).otherwise(F.col("community_a")).alias("nbr"),
         F.lit(1).cast("bigint").alias("n"),
     )
-    oriented = P.active_members(out, threshold=0, author="node", community="nbr")
-    wedges = P.member_pairs(oriented, author="node", community="nbr")
+    _, wedges = P.pairs_from_members(out, threshold=0, author="node", community="nbr")
     closed = wedges.join(edges, ["community_a", "community_b"], "left_semi")
     corners = closed.select(F.explode(F.array("node", "community_a", "community_b")).alias("node"))
     tri = corners.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))

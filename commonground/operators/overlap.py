@@ -50,16 +50,16 @@ def overlap_pairs(
     """
     extra = {"activity_n": activity} if activity is not None else None
     members = P.memberships(rows, author, community, group_cols, extra)
-    active = P.active_members(
+    active, pairs = P.pairs_from_members(
         members,
         threshold,
         author,
         community,
         group_cols,
+        block_size,
         activity="activity_n" if activity is not None else "n",
         excluded_authors=excluded_authors,
     )
-    pairs = P.member_pairs(active, author, community, group_cols, block_size)
     return members, active, P.shared_author_counts(pairs, group_cols)
 
 

@@ -87,6 +87,44 @@ def active_members(
     return m.where(F.col("total_activity") > threshold)
 
 
+def heavy_members(
+    members: DataFrame,
+    threshold: int,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    author: str = "author",
+    community: str = "subreddit",
+    group_cols: Sequence[str] = (),
+    activity: str = "n",
+    excluded_authors: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`active_members` restricted to authors with more than ``block_size`` communities.
+
+    Only these authors have pairs across blocks. Finding them is one more
+    aggregation of the membership table (partial per task, one row per author
+    afterwards), and the window then sorts their memberships alone.
+    """
+    m = members.where(F.col(author).isNotNull())
+    if excluded_authors:
+        m = m.where(~F.col(author).isin(list(excluded_authors)))
+    heavy = (
+        m.groupBy(*group_cols, author)
+        .agg(F.count(F.lit(1)).alias("_k"), F.sum(activity).alias("_a"))
+        .where((F.col("_k") > block_size) & (F.col("_a") > threshold))
+        .select(*group_cols, author)
+    )
+    return active_members(m.join(heavy, [*group_cols, author], "left_semi"), threshold, author, community, group_cols, activity)
+
+
+def _blocks(active: DataFrame, keep: list[str], community: str, block_size: int) -> DataFrame:
+    return (
+        active.where(F.col("k") >= 2)
+        .withColumn("block", F.floor((F.col("pos") - 1) / block_size).cast("int"))
+        .withColumn("n_blocks", F.ceil(F.col("k") / block_size).cast("int"))
+        .groupBy(*keep, "n_blocks", "block")
+        .agg(F.sort_array(F.collect_list(community)).alias("items"))
+    )
+
+
 def member_pairs(
     active: DataFrame,
     author: str = "author",
@@ -94,23 +132,21 @@ def member_pairs(
     group_cols: Sequence[str] = (),
     block_size: int = DEFAULT_BLOCK_SIZE,
     carry: Sequence[str] = (),
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (group..., author, community_a, community_b) with a < b.
 
     ``active`` comes from :func:`active_members`. ``carry`` names per-author
     columns (for example ``total_activity``) to keep on each pair row.
+    ``heavy`` optionally gives the same rows for the authors with more than
+    ``block_size`` communities only (see :func:`heavy_members`); the pairs
+    across blocks are then built from it, so the full window is computed once.
     """
     if block_size < 1:
         raise ValueError("block_size must be positive")
     g = list(group_cols)
     keep = [*g, author, *carry]
-    blocks = (
-        active.where(F.col("k") >= 2)
-        .withColumn("block", F.floor((F.col("pos") - 1) / block_size).cast("int"))
-        .withColumn("n_blocks", F.ceil(F.col("k") / block_size).cast("int"))
-        .groupBy(*keep, "n_blocks", "block")
-        .agg(F.sort_array(F.collect_list(community)).alias("items"))
-    )
+    blocks = _blocks(active, keep, community, block_size)
 
     within = (
         blocks.select(*keep, "items", F.posexplode("items").alias("i", "community_a"))
@@ -123,7 +159,8 @@ def member_pairs(
         )
     )
 
-    multi = blocks.where(F.col("n_blocks") > 1)
+    source = heavy if heavy is not None else active
+    multi = _blocks(source, keep, community, block_size).where(F.col("n_blocks") > 1)
     left = multi.where(F.col("block") < F.col("n_blocks") - 1).select(
         *keep,
         F.col("block").alias("bi"),
@@ -145,6 +182,23 @@ def member_pairs(
     return within.unionByName(across)
 
 
+def pairs_from_members(
+    members: DataFrame,
+    threshold: int,
+    author: str = "author",
+    community: str = "subreddit",
+    group_cols: Sequence[str] = (),
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    activity: str = "n",
+    excluded_authors: Sequence[str] = (),
+    carry: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """(active memberships, pair rows) from a membership table, heavy authors split off."""
+    active = active_members(members, threshold, author, community, group_cols, activity, excluded_authors)
+    heavy = heavy_members(members, threshold, block_size, author, community, group_cols, activity, excluded_authors)
+    return active, member_pairs(active, author, community, group_cols, block_size, carry, heavy)
+
+
 def shared_author_counts(pairs: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Authors per unordered pair (partial + final aggregation)."""
     return pairs.groupBy(*group_cols, "community_a", "community_b").agg(

@@ -66,8 +66,8 @@ def minhash_jaccard(members: DataFrame, k: int = 256, min_estimate: float = 0.17
     """
     sk = bottom_k_sketches(members, k, community=community, author=author)
     inverted = sk.select(F.explode("sketch").alias("h"), F.col(community).alias("c"), F.lit(1).cast("bigint").alias("n"))
-    grouped = P.active_members(inverted, threshold=0, author="h", community="c")
-    candidates = P.member_pairs(grouped, author="h", community="c").select("community_a", "community_b").distinct()
+    _, shared = P.pairs_from_members(inverted, threshold=0, author="h", community="c")
+    candidates = shared.select("community_a", "community_b").distinct()
     a = sk.select(F.col(community).alias("community_a"), F.col("sketch").alias("sa"), F.col("full").alias("fa"))
     b = sk.select(F.col(community).alias("community_b"), F.col("sketch").alias("sb"), F.col("full").alias("fb"))
     joined = candidates.join(a, "community_a").join(b, "community_b")

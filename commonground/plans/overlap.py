@@ -224,8 +224,7 @@ def overlap_threshold_sweep(spark: SparkSession, data_dir: str, max_threshold: i
     """
     rows = read_comments(spark, data_dir)
     members = P.memberships(rows)
-    active = P.active_members(members, threshold=0)
-    pairs = P.member_pairs(active, carry=["total_activity"])
+    _, pairs = P.pairs_from_members(members, threshold=0, carry=["total_activity"])
     cap = max_threshold + 1
     per_pair = pairs.groupBy("community_a", "community_b").agg(
         F.max(F.least(F.col("total_activity"), F.lit(cap))).alias("top")

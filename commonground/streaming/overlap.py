@@ -39,8 +39,8 @@ PAIR_SCHEMA = T.StructType(
 
 
 def _pairs(members: DataFrame, threshold: int, sign: int) -> DataFrame:
-    active = P.active_members(members, threshold)
-    return P.member_pairs(active).select("community_a", "community_b", F.lit(sign).cast("bigint").alias("delta"))
+    _, pairs = P.pairs_from_members(members, threshold)
+    return pairs.select("community_a", "community_b", F.lit(sign).cast("bigint").alias("delta"))
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str, threshold: int = 3) -> None:
