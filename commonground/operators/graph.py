@@ -82,8 +82,8 @@ def triangles(counts: DataFrame) -> DataFrame:
     Each triangle is found once, at its lowest endpoint, and credited to its
     three corners.
     """
-    edges = counts.select("community_a", "community_b")
-    und = both_directions(counts.withColumn("one", F.lit(1)), "one")
+    edges = _checkpointed(counts.select("community_a", "community_b"))
+    und = both_directions(edges.withColumn("one", F.lit(1)), "one")
     deg = und.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
     da = deg.select(F.col("node").alias("community_a"), F.col("degree").alias("deg_a"))
     db = deg.select(F.col("node").alias("community_b"), F.col("degree").alias("deg_b"))
@@ -145,7 +145,7 @@ def components(edges: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000, check_every: int = 5) -> DataFrame:
+def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000, check_every: int = 10) -> DataFrame:
     """Weighted PageRank of the undirected overlap graph by power iteration.
 
     Each edge carries its share w(u, v) / S(u) of u's weight. The rank vector
