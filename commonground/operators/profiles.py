@@ -53,11 +53,18 @@ def author_profile(comments: DataFrame) -> DataFrame:
 
 
 def community_monthly_sizes(comments: DataFrame) -> DataFrame:
-    """Comments and distinct authors per community and UTC month."""
+    """Comments and distinct authors per community and UTC month.
+
+    Two aggregations instead of a distinct count: distinct (community, month,
+    author) rows first, spread over tasks by all three keys, then a partially
+    combined count per (community, month). A community holding a large share
+    of all authors is therefore never counted by a single task.
+    """
     rows = comments.where(F.col("subreddit").isNotNull()).withColumn("month_idx", month_index_of("created_utc"))
+    per_author = rows.groupBy("subreddit", "month_idx", "author").agg(F.count(F.lit(1)).alias("n"))
     return (
-        rows.groupBy("subreddit", "month_idx")
-        .agg(F.count(F.lit(1)).alias("comments"), F.countDistinct("author").alias("authors"))
+        per_author.groupBy("subreddit", "month_idx")
+        .agg(F.sum("n").cast("bigint").alias("comments"), F.count("author").alias("authors"))
         .select("subreddit", month_label("month_idx").alias("month"), "comments", "authors")
     )
 
@@ -67,14 +74,13 @@ def community_growth(comments: DataFrame) -> DataFrame:
 
     Each month's count is emitted once as "this month" and once as "previous"
     for the following month; one aggregation then aligns the two. The month
-    range comes from two scalar subqueries.
+    range comes from two scalar subqueries over the monthly counts.
     """
     rows = comments.where(F.col("subreddit").isNotNull()).withColumn("month_idx", month_index_of("created_utc"))
     monthly = rows.groupBy("subreddit", "month_idx").agg(F.count(F.lit(1)).alias("n"))
     cur = monthly.select("subreddit", "month_idx", F.col("n").alias("comments"), F.lit(0).cast("bigint").alias("prev_comments"))
     nxt = monthly.select("subreddit", (F.col("month_idx") + 1).alias("month_idx"), F.lit(0).cast("bigint").alias("comments"), F.col("n").alias("prev_comments"))
-    bounds = rows.select("month_idx")
-    first, last = bounds.agg(F.min("month_idx")).scalar(), bounds.agg(F.max("month_idx")).scalar()
+    first, last = monthly.agg(F.min("month_idx")).scalar(), monthly.agg(F.max("month_idx")).scalar()
     aligned = (
         cur.unionByName(nxt)
         .groupBy("subreddit", "month_idx")
@@ -120,3 +126,27 @@ def author_pair_load(comments: DataFrame, threshold: int = 3) -> DataFrame:
         .where(k >= 2)
         .select("author", "n_communities", (k * (k - 1) / 2).cast("bigint").alias("pairs"), "comments")
     )
+
+
+def author_retention(comments: DataFrame) -> DataFrame:
+    """Per community and month: distinct authors, and how many post there again the next month.
+
+    Months whose following calendar month is past the archive's last month are
+    left out, since their retention is not yet known.
+    """
+    rows = comments.where(F.col("subreddit").isNotNull() & F.col("author").isNotNull())
+    seen = rows.select("subreddit", "author", month_index_of("created_utc").alias("month_idx")).distinct()
+    nxt = seen.select("subreddit", "author", (F.col("month_idx") - 1).alias("month_idx"), F.lit(1).alias("back"))
+    last = seen.agg(F.max("month_idx")).scalar()
+    joined = seen.where(F.col("month_idx") < last).join(nxt, ["subreddit", "author", "month_idx"], "left")
+    return (
+        joined.groupBy("subreddit", "month_idx")
+        .agg(F.count(F.lit(1)).alias("authors"), F.count("back").alias("retained"))
+        .select(
+            "subreddit",
+            month_label("month_idx").alias("month"),
+            "authors",
+            "retained",
+            (F.col("retained") / F.col("authors")).alias("retention"),
+        )
+    )

@@ -190,3 +190,22 @@ SELECT author, count(DISTINCT subreddit) AS n_communities,
 FROM comments WHERE subreddit IS NOT NULL AND author IS NOT NULL
 GROUP BY author HAVING count(*) > 3 AND count(DISTINCT subreddit) >= 2
 """
+
+
+def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors per community and month, and the share who return the next month."""
+    return PR.author_retention(read_comments(spark, data_dir))
+
+
+AUTHOR_RETENTION_SQL = """
+WITH s AS (
+  SELECT DISTINCT subreddit, author,
+         CAST(strftime(epoch_ms(created_utc * 1000), '%Y') AS INTEGER) * 12
+         + CAST(strftime(epoch_ms(created_utc * 1000), '%m') AS INTEGER) - 1 AS m
+  FROM comments WHERE subreddit IS NOT NULL AND author IS NOT NULL)
+SELECT a.subreddit, printf('%04d-%02d', a.m // 12, a.m % 12 + 1) AS month, count(*) AS authors,
+       count(b.author) AS retained, count(b.author) / count(*) AS retention
+FROM s a LEFT JOIN s b ON b.subreddit = a.subreddit AND b.author = a.author AND b.m = a.m + 1
+WHERE a.m < (SELECT max(m) FROM s)
+GROUP BY a.subreddit, a.m
+"""

@@ -7,11 +7,14 @@ Each micro-batch stores three deltas under its batch id:
 * ``pairs``: the change in shared active authors per pair.
 
 For the pair delta, only authors present in the batch can change. Their
-memberships before the batch (all earlier batches) and after it are both
+memberships before the batch (the newest membership snapshot plus the
+batches after it) and after it are both
 expanded with the blocked pair generator, and the delta is new minus old per
 pair; an author who becomes active adds every pair of their communities at
 once. The current overlap is the sum of all deltas. Replaying a batch
 recomputes the same deltas from the batches before it and overwrites them.
+Every ``compact_every`` batches the membership deltas are folded into a new
+snapshot, so a micro-batch reads at most that many delta folders.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import types as T
 from commonground.operators import pairs as P
 from commonground.schema import COMMENT_SCHEMA
 from commonground.session import run_folder
-from commonground.streaming.common import read_batches, run_to_end, stream_table, write_batch
+from commonground.streaming.common import path_exists, read_batches, run_to_end, stream_table, write_batch
 
 SIZE_SCHEMA = T.StructType([T.StructField("subreddit", T.StringType()), T.StructField("n", T.LongType())])
 MEMBER_SCHEMA = T.StructType(
@@ -43,7 +46,24 @@ def _pairs(members: DataFrame, threshold: int, sign: int) -> DataFrame:
     return pairs.select("community_a", "community_b", F.lit(sign).cast("bigint").alias("delta"))
 
 
-def apply_batch(batch: DataFrame, batch_id: int, root: str, threshold: int = 3) -> None:
+def _members_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """Summed memberships of all batches before ``batch_id`` (snapshot plus later deltas)."""
+    snaps_root = f"{root}/member_snapshots"
+    deltas = read_batches(spark, f"{root}/members", MEMBER_SCHEMA, before=batch_id)
+    newest = None
+    if path_exists(spark, snaps_root):
+        full = T.StructType(list(MEMBER_SCHEMA.fields) + [T.StructField("snapshot", T.LongType())])
+        snaps = spark.read.schema(full).parquet(snaps_root).where(F.col("snapshot") < batch_id)
+        newest = snaps.agg(F.max("snapshot")).scalar() if snaps.limit(1).count() else None
+    if newest is None:
+        return None if deltas is None else deltas.drop("batch")
+    base = spark.read.schema(full).parquet(snaps_root).where(F.col("snapshot") == newest).drop("snapshot")
+    if deltas is None:
+        return base
+    return base.unionByName(deltas.where(F.col("batch") > newest).drop("batch"))
+
+
+def apply_batch(batch: DataFrame, batch_id: int, root: str, threshold: int = 3, compact_every: int = 20) -> None:
     """Stores the size, membership and pair deltas of one micro-batch."""
     spark = batch.sparkSession
     rows = batch.where(F.col("subreddit").isNotNull()).select("author", "subreddit")
@@ -51,14 +71,13 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, threshold: int = 3)
     fresh = rows.where(F.col("author").isNotNull()).groupBy("author", "subreddit").agg(F.count(F.lit(1)).alias("n"))
     write_batch(fresh, f"{root}/members", batch_id)
     stored_fresh = read_batches(spark, f"{root}/members", MEMBER_SCHEMA).where(F.col("batch") == batch_id).drop("batch")
-    prior = read_batches(spark, f"{root}/members", MEMBER_SCHEMA, before=batch_id)
+    prior = _members_before(spark, root, batch_id)
     touched = stored_fresh.select("author").distinct()
     if prior is None:
         before = spark.createDataFrame([], MEMBER_SCHEMA)
     else:
         before = (
-            prior.drop("batch")
-            .join(touched, "author", "left_semi")
+            prior.join(touched, "author", "left_semi")
             .groupBy("author", "subreddit")
             .agg(F.sum("n").alias("n"))
         )
@@ -71,14 +90,18 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, threshold: int = 3)
         .where(F.col("delta") != 0)
     )
     write_batch(delta, f"{root}/pairs", batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        everything = _members_before(spark, root, batch_id + 1)
+        snapshot = everything.groupBy("author", "subreddit").agg(F.sum("n").alias("n"))
+        snapshot.write.mode("overwrite").parquet(f"{root}/member_snapshots/snapshot={batch_id}")
 
 
-def start(comments: DataFrame, root: str, threshold: int = 3, trigger: dict | None = None):
+def start(comments: DataFrame, root: str, threshold: int = 3, trigger: dict | None = None, compact_every: int = 20):
     """Starts the incremental overlap over ``comments`` (a streaming DataFrame)."""
     writer = (
         comments.select("author", "subreddit")
         .writeStream.option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(lambda df, bid: apply_batch(df, bid, root, threshold))
+        .foreachBatch(lambda df, bid: apply_batch(df, bid, root, threshold, compact_every))
         .trigger(**(trigger or {"availableNow": True}))
     )
     return writer.start()

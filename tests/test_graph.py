@@ -13,7 +13,8 @@ from tests.conftest import duck_for, rows_of, sql_rows
 
 
 @pytest.mark.parametrize(
-    "name", ["community_similarity", "community_neighbors", "community_degree", "community_triangles", "overlap_components"]
+    "name",
+    ["community_similarity", "community_neighbors", "community_degree", "community_triangles", "overlap_components", "community_lift"],
 )
 def test_graph_jobs_match_sql(spark, sf01, name):
     df = getattr(graph, name)(spark, sf01)

@@ -68,7 +68,7 @@ def test_activity_survives_replay_and_restart(spark, sf01, comment_files, tmp_di
 
 def test_overlap_survives_replay_and_restart(spark, sf01, comment_files, tmp_dir):
     root = os.path.join(tmp_dir, "state")
-    _two_phases(spark, comment_files, os.path.join(tmp_dir, "in"), COMMENT_SCHEMA, lambda s: overlap.start(s, root), f"{root}/checkpoint")
+    _two_phases(spark, comment_files, os.path.join(tmp_dir, "in"), COMMENT_SCHEMA, lambda s: overlap.start(s, root, compact_every=2), f"{root}/checkpoint")
     got = overlap.current(spark, root)
     assert rows_of(got) == sql_rows(duck_for(sf01), plan_overlap.COMMUNITY_OVERLAP_SQL)
 
