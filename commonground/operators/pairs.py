@@ -25,7 +25,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_SIZE = 1024
+DEFAULT_BLOCK_SIZE = 256
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def memberships(
@@ -77,6 +82,9 @@ def active_members(
     m = members.where(F.col(author).isNotNull())
     if excluded_authors:
         m = m.where(~F.col(author).isin(list(excluded_authors)))
+    # An explicit partition count: adaptive execution would otherwise merge
+    # this shuffle by its (small) input size, not by the pairs it will emit.
+    m = m.repartition(shuffle_partitions(m), *group_cols, author)
     ordered = Window.partitionBy(*group_cols, author).orderBy(community)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     m = (
