@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from commonground.functions.columns import keyed_sample_keep
 from commonground.operators import pairs as P
-from commonground.operators.ranking import rank_small, top_k
+from commonground.operators.ranking import global_rank, rank_small, top_k
 
 def overlap_order() -> list[Column]:
     """Shared authors descending, then both names ascending: a total order on pairs."""
@@ -63,6 +63,15 @@ def overlap_pairs(
     return members, active, P.shared_author_counts(pairs, group_cols)
 
 
+def community_ids(names: DataFrame, community: str = "subreddit") -> DataFrame:
+    """Dense integer ids 1..N for the distinct names, in code-point order.
+
+    Because the ids follow the names' order, a pair with id_a < id_b also has
+    name_a < name_b, so pairs can be generated and counted on integers.
+    """
+    return global_rank(names.select(community).distinct(), [F.col(community).asc()], "_cid")
+
+
 def community_overlap(
     rows: DataFrame,
     threshold: int = 3,
@@ -74,18 +83,35 @@ def community_overlap(
     block_size: int = P.DEFAULT_BLOCK_SIZE,
     excluded_authors: Sequence[str] = (),
 ) -> DataFrame:
-    """community_a < community_b, shared_authors, comments_a, comments_b (per group)."""
+    """community_a < community_b, shared_authors, comments_a, comments_b (per group).
+
+    Community names are replaced by dense integer ids before the pair step:
+    sorting, blocking, expanding and counting pairs then move 4-byte keys
+    instead of strings, and the names come back in the two joins with the
+    size table that the result needs anyway. The id table has one row per
+    community; adaptive execution broadcasts it when it is small.
+    """
+    g = list(group_cols)
     rows = keyed_sample(rows, fraction, seed)
-    _, _, counts = overlap_pairs(
-        rows, threshold, author, community, group_cols, block_size, excluded_authors=excluded_authors
+    kept = rows.where(F.col(community).isNotNull())
+    sizes = kept.groupBy(*g, community).agg(F.count(F.lit(1)).alias("comments"))
+    ids = community_ids(sizes, community)
+    members = P.memberships(kept, author, community, g).join(ids, community).select(
+        *g, author, F.col("_cid").alias("_community"), "n"
     )
-    sizes = (
-        rows.where(F.col(community).isNotNull())
-        .groupBy(*group_cols, community)
-        .agg(F.count(F.lit(1)).alias("comments"))
+    _, pairs = P.pairs_from_members(members, threshold, author, "_community", g, block_size, excluded_authors=excluded_authors)
+    counts = P.shared_author_counts(pairs, g)
+    named = sizes.join(ids, community)
+    a = named.select(*g, F.col("_cid").alias("community_a"), F.col(community).alias("name_a"), F.col("comments").alias("comments_a"))
+    b = named.select(*g, F.col("_cid").alias("community_b"), F.col(community).alias("name_b"), F.col("comments").alias("comments_b"))
+    return counts.join(a, [*g, "community_a"]).join(b, [*g, "community_b"]).select(
+        *g,
+        F.col("name_a").alias("community_a"),
+        F.col("name_b").alias("community_b"),
+        "shared_authors",
+        "comments_a",
+        "comments_b",
     )
-    out = P.attach_community_sizes(counts, sizes, community, group_cols)
-    return out.select(*group_cols, "community_a", "community_b", "shared_authors", "comments_a", "comments_b")
 
 
 def ranked_top_overlap(
