@@ -51,17 +51,6 @@ def memberships(
     return rows.where(F.col(community).isNotNull()).groupBy(*group_cols, author, community).agg(*aggs)
 
 
-def community_sizes(
-    members: DataFrame,
-    community: str = "subreddit",
-    group_cols: Sequence[str] = (),
-    measure: str = "n",
-    name: str = "comments",
-) -> DataFrame:
-    """Rows per community, summed from the membership table."""
-    return members.groupBy(*group_cols, community).agg(F.sum(measure).cast("bigint").alias(name))
-
-
 def active_members(
     members: DataFrame,
     threshold: int,

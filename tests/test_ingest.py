@@ -35,7 +35,7 @@ ODD_LINES = [
 
 
 def python_valid(line: str):
-    """Reference rule with Python's strict json module: exactly one object after trimming."""
+    """Independent rule with Python's strict json module: exactly one object after trimming."""
     text = line.strip(" \t")
     try:
         value = json.loads(text)

@@ -71,6 +71,14 @@ def test_golden_top_n(golden):
     assert [(r.subreddit, r.comments, r.rank) for r in top1] == [("gaming", 6, 1)]
 
 
+def test_filter_by_communities(golden):
+    top = A.top_communities(A.community_sizes(golden), 3)
+    kept = A.filter_by_communities(golden, top)
+    assert sorted({r.subreddit for r in kept.collect()}) == ["AskReddit", "gaming", "politics"]
+    assert kept.count() == 17
+    assert A.filter_by_communities(golden, None).count() == 24
+
+
 def test_empty_input(spark):
     assert O.community_overlap(spark.createDataFrame([], SCHEMA)).count() == 0
 
@@ -117,7 +125,7 @@ def test_step_by_step_equals_flagship(golden, spark, sf001):
 
 
 def brute_force(rows, threshold):
-    """Reference overlap in plain Python."""
+    """Brute-force overlap in plain Python."""
     kept = [(a, c) for _, a, c, _ in rows if c is not None]
     sizes = Counter(c for _, c in kept)
     activity = Counter(a for a, _ in kept if a is not None)
