@@ -5,8 +5,10 @@
         as Parquet to PATH (replacing it) and print the result row count.
     overlap      --data DIR --out PATH [--threshold 3] [--fraction 1.0]
         The flagship overlap over the comment archive, written to PATH.
-    ingest       --data DIR --out PATH
-        Typed comment table and quarantine under PATH, partitioned by dump month.
+    ingest       (--data DIR | --files GLOB) --out PATH
+        Typed comment table and quarantine under PATH, partitioned by dump
+        month, from the comment_lines table or straight from plain or
+        zstd-compressed dump files.
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 resources and ``spark.checkpoint.dir`` are whatever spark-submit configures.
@@ -20,6 +22,7 @@ import json
 from pyspark.sql import SparkSession
 
 from commonground.plans import ingest, overlap
+from commonground.sources.dumpfiles import read_dump_files
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -37,7 +40,9 @@ def main(argv: list[str] | None = None) -> int:
     flag.add_argument("--threshold", type=int, default=3)
     flag.add_argument("--fraction", type=float, default=1.0)
     ing = sub.add_parser("ingest")
-    ing.add_argument("--data", required=True)
+    source = ing.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data")
+    source.add_argument("--files")
     ing.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
@@ -48,6 +53,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "overlap":
         n = overlap.community_overlap(spark, args.data, args.threshold, args.fraction, out=args.out).count()
         print(json.dumps({"result_rows": n, "path": args.out}))
+    elif args.files:
+        lines = read_dump_files(spark, args.files)
+        n = ingest.ingest_lines(spark, lines, f"{args.out}/comments", f"{args.out}/quarantine").count()
+        print(json.dumps({"rows": n, "path": args.out}))
     else:
         n = ingest.archive_ingest(spark, args.data, out=args.out).count()
         print(json.dumps({"rows": n, "path": args.out}))
