@@ -329,8 +329,12 @@ LEFT JOIN shared p ON p.m = k.m - 1 AND p.ca = k.ca AND p.cb = k.cb
 
 
 def deduplicated_overlap(spark: SparkSession, data_dir: str, threshold: int = FLAGSHIP_THRESHOLD) -> DataFrame:
-    """The overlap after keeping only the latest retrieved version of each comment."""
-    latest = latest_versions(read_comments(spark, data_dir))
+    """The overlap after keeping only the latest retrieved version of each comment.
+
+    Only the columns the overlap reads travel through the de-duplication, so
+    the scan and the per-id maximum carry four columns instead of twenty.
+    """
+    latest = latest_versions(read_comments(spark, data_dir), columns=["id", "author", "subreddit"])
     return O.community_overlap(latest, threshold)
 
 
