@@ -55,3 +55,20 @@ def test_upsert_reapplied_changes_nothing(spark, sf01, tmp_dir):
 def test_dedup_keeps_latest(spark, sf01):
     latest = D.latest_versions(read_comments(spark, sf01))
     assert latest.count() == read_comments(spark, sf01).select("id").distinct().count()
+
+
+def test_dedup_of_a_hot_id(spark):
+    # Made-up archive: one comment id crawled 60,000 times plus 1,000 ordinary ids.
+    hot = spark.range(60000).selectExpr(
+        "'hot' AS id", "concat('a', CAST(id % 7 AS STRING)) AS author", "CAST(1000 + id AS BIGINT) AS retrieved_on",
+        "CAST(id AS BIGINT) AS score",
+    )
+    normal = spark.range(1000).selectExpr(
+        "concat('n', CAST(id AS STRING)) AS id", "'b' AS author", "CAST(5 AS BIGINT) AS retrieved_on", "CAST(0 AS BIGINT) AS score"
+    )
+    latest = D.latest_versions(hot.unionByName(normal).repartition(8))
+    row = latest.where("id = 'hot'").first()
+    assert (row.retrieved_on, row.score, row.author) == (60999, 59999, "a" + str(59999 % 7))
+    assert latest.count() == 1001
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan
