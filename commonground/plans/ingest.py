@@ -10,6 +10,7 @@ from commonground.operators import overlap as O
 from commonground.schema import COMMENT_SCHEMA, INGEST_COLUMNS, OVERLAP_COLUMNS
 from commonground.session import run_folder
 from commonground.sources import jsonlines as J
+from commonground.sources.folders import replace_folder
 from commonground.sources.sinks import read_parquet, write_parquet
 from commonground.sources.tables import read_comment_lines
 
@@ -118,18 +119,16 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine:
     Returns the stored table.
     """
     typed = J.typed_comments(lines)
-    (
-        typed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dump_month")
-        .parquet(table)
+    replace_folder(
+        spark,
+        table,
+        typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dump_month").parquet,
     )
     bad = J.quarantined_lines(lines).withColumn("dump_month", J.dump_month())
-    (
-        bad.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dump_month")
-        .parquet(quarantine)
+    replace_folder(
+        spark,
+        quarantine,
+        bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dump_month").parquet,
     )
     return read_parquet(spark, table, INGEST_SCHEMA).select(*INGEST_COLUMNS)
 

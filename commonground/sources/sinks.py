@@ -1,7 +1,8 @@
 """Result sinks: Parquet and CSV folders, written by the executors.
 
-Writes always replace the target folder, so rerunning a job never appends a
-second copy. Each sink reads its folder back with a declared schema so the
+Writes replace the target folder, so rerunning a job never appends a second
+copy; a folder is only replaced when this library wrote it (see
+:mod:`commonground.sources.folders`). Each sink reads its folder back with a declared schema so the
 caller can compare what was stored with what was computed.
 """
 
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from commonground.sources.folders import replace_folder
+
 # Quotes are doubled inside values; null is written as \N so that an empty
 # string and a null stay distinct; surrounding spaces are kept as they are.
 CSV_OPTIONS = {
@@ -25,10 +28,11 @@ CSV_OPTIONS = {
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Writes ``df`` to ``path``, replacing an earlier output of this library there."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    replace_folder(df.sparkSession, path, writer.parquet)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -55,5 +59,5 @@ def save_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
         if isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
             raise ValueError(f"CSV holds flat columns only; drop or flatten {field.name!r}")
     schema = df.schema
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    replace_folder(spark, path, df.write.mode("overwrite").options(**CSV_OPTIONS).csv)
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from commonground.sources.folders import replace_folder
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop) file system."""
@@ -26,7 +28,7 @@ def stream_table(spark: SparkSession, folder: str, schema: T.StructType, file_gl
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Stores one micro-batch's rows under ``root/batch=<id>``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+    replace_folder(df.sparkSession, f"{root}/batch={batch_id}", df.write.mode("overwrite").parquet)
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from commonground.operators import pairs as P
 from commonground.schema import COMMENT_SCHEMA
 from commonground.session import run_folder
+from commonground.sources.folders import replace_folder
 from commonground.streaming.common import path_exists, read_batches, run_to_end, stream_table, write_batch
 
 SIZE_SCHEMA = T.StructType([T.StructField("subreddit", T.StringType()), T.StructField("n", T.LongType())])
@@ -93,7 +94,7 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, threshold: int = 3,
     if compact_every and (batch_id + 1) % compact_every == 0:
         everything = _members_before(spark, root, batch_id + 1)
         snapshot = everything.groupBy("author", "subreddit").agg(F.sum("n").alias("n"))
-        snapshot.write.mode("overwrite").parquet(f"{root}/member_snapshots/snapshot={batch_id}")
+        replace_folder(spark, f"{root}/member_snapshots/snapshot={batch_id}", snapshot.write.mode("overwrite").parquet)
 
 
 def start(comments: DataFrame, root: str, threshold: int = 3, trigger: dict | None = None, compact_every: int = 20):

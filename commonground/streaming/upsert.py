@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from commonground.operators import dedup as D
 from commonground.schema import COMMENT_COLUMNS, UPDATE_SCHEMA
 from commonground.session import run_folder
+from commonground.sources.folders import replace_folder
 from commonground.sources.tables import read_comments
 from commonground.streaming.common import path_exists, read_batches, run_to_end, stream_table, write_batch
 
@@ -37,7 +38,8 @@ def _latest(candidates: DataFrame) -> DataFrame:
 def init_table(spark: SparkSession, archive: DataFrame, root: str) -> None:
     """Writes the starting snapshot from the archive (its latest version per id)."""
     if not path_exists(spark, f"{root}/base/snapshot=-1/_SUCCESS"):
-        _latest(_as_candidates(archive, 0)).write.mode("overwrite").parquet(f"{root}/base/snapshot=-1")
+        start = _latest(_as_candidates(archive, 0))
+        replace_folder(spark, f"{root}/base/snapshot=-1", start.write.mode("overwrite").parquet)
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +66,7 @@ def apply_batch(feed: DataFrame, batch_id: int, root: str, compact_every: int =
     write_batch(_as_candidates(feed, 1), f"{root}/changes", batch_id)
     if compact_every and (batch_id + 1) % compact_every == 0:
         merged = _latest(_state(spark, root, before=batch_id + 1))
-        merged.write.mode("overwrite").parquet(f"{root}/base/snapshot={batch_id}")
+        replace_folder(spark, f"{root}/base/snapshot={batch_id}", merged.write.mode("overwrite").parquet)
 
 
 def start(feed: DataFrame, root: str, compact_every: int = 20, trigger: dict | None = None):

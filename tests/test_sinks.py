@@ -72,3 +72,15 @@ def test_dedup_of_a_hot_id(spark):
     assert latest.count() == 1001
     plan = latest._jdf.queryExecution().executedPlan().toString()
     assert "partial_max" in plan
+
+
+def test_refuses_to_replace_foreign_folders(spark, sf01, tmp_dir):
+    import pytest
+
+    foreign = os.path.join(tmp_dir, "foreign")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "notes.txt"), "w") as fh:
+        fh.write("someone else's file")
+    with pytest.raises(FileExistsError):
+        overlap.parquet_sink(spark, sf01, out=foreign)
+    assert os.path.exists(os.path.join(foreign, "notes.txt"))
