@@ -29,8 +29,12 @@ DEFAULT_BLOCK_SIZE = 256
 
 
 def shuffle_partitions(df: DataFrame) -> int:
-    """The session's shuffle partition count."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's shuffle partition count (the default parallelism when it is not a number)."""
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return df.sparkSession.sparkContext.defaultParallelism
 
 
 def memberships(
