@@ -43,18 +43,27 @@ def overlap_pairs(
     block_size: int = P.DEFAULT_BLOCK_SIZE,
     activity: Column | None = None,
     excluded_authors: Sequence[str] = (),
+    encode: bool = False,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(members, active memberships, shared-author counts per pair).
 
     ``activity`` overrides what counts toward the threshold (default: rows).
+    With ``encode`` the pair step runs on dense integer community ids (see
+    :func:`community_ids`) and the active memberships and pair counts carry
+    those ids instead of names: for callers that only count pairs.
     """
     extra = {"activity_n": activity} if activity is not None else None
     members = P.memberships(rows, author, community, group_cols, extra)
+    key = community
+    if encode:
+        ids = community_ids(members, community)
+        members = members.join(ids, community).drop(community).withColumnRenamed("_cid", "_community")
+        key = "_community"
     active, pairs = P.pairs_from_members(
         members,
         threshold,
         author,
-        community,
+        key,
         group_cols,
         block_size,
         activity="activity_n" if activity is not None else "n",

@@ -55,7 +55,7 @@ GROUP BY a.subreddit, b.subreddit, sa.n, sb.n
 
 def result_count(spark: SparkSession, data_dir: str, threshold: int = FLAGSHIP_THRESHOLD) -> DataFrame:
     """Number of rows of the flagship result, as a one-row table."""
-    _, _, counts = O.overlap_pairs(read_comments(spark, data_dir), threshold)
+    _, _, counts = O.overlap_pairs(read_comments(spark, data_dir), threshold, encode=True)
     return counts.agg(F.count(F.lit(1)).alias("result_rows"))
 
 
@@ -135,7 +135,7 @@ def overlap_by_sample_fraction(spark: SparkSession, data_dir: str, threshold: in
     first_k = (F.shiftright(keyed_sample_hash("id") * steps, 32) + 1).cast("int")
     expanded = rows.withColumn("fraction_sixths", F.explode(F.sequence(first_k, F.lit(steps))))
     sampled = expanded.groupBy("fraction_sixths").agg(F.count(F.lit(1)).alias("sampled_rows"))
-    _, _, counts = O.overlap_pairs(expanded, threshold, group_cols=["fraction_sixths"])
+    _, _, counts = O.overlap_pairs(expanded, threshold, group_cols=["fraction_sixths"], encode=True)
     summary = counts.groupBy("fraction_sixths").agg(
         F.count(F.lit(1)).alias("result_rows"), F.sum("shared_authors").alias("shared_total")
     )
@@ -224,7 +224,9 @@ def overlap_threshold_sweep(spark: SparkSession, data_dir: str, max_threshold: i
     """
     rows = read_comments(spark, data_dir)
     members = P.memberships(rows)
-    _, pairs = P.pairs_from_members(members, threshold=0, carry=["total_activity"])
+    ids = O.community_ids(members)
+    coded = members.join(ids, "subreddit").select("author", F.col("_cid").alias("_community"), "n")
+    _, pairs = P.pairs_from_members(coded, threshold=0, community="_community", carry=["total_activity"])
     cap = max_threshold + 1
     per_pair = pairs.groupBy("community_a", "community_b").agg(
         F.max(F.least(F.col("total_activity"), F.lit(cap))).alias("top")
