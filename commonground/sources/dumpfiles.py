@@ -59,3 +59,26 @@ def read_dump_files(spark: SparkSession, pattern: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(pattern).select("path")
     files = files.repartition(F.col("path"))
     return files.mapInPandas(_read_files, LINE_SCHEMA)
+
+
+CORRUPT_RECORD = "_corrupt_record"
+
+
+def read_json_lines(spark: SparkSession, pattern: str, schema=None) -> DataFrame:
+    """Spark's own JSON Lines reader in PERMISSIVE mode.
+
+    With ``schema`` no inference pass is made; a value that does not fit its
+    declared type becomes null while the rest of the row is kept, and a line
+    that is not JSON at all lands in ``_corrupt_record``. Typing here follows
+    Spark's reader (a quoted number is not a bigint); :mod:`commonground.sources.jsonlines`
+    applies the archive's own typing rules instead.
+    """
+    from pyspark.sql import types as T
+
+    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_RECORD)
+    if schema is not None:
+        fields = list(schema.fields)
+        if CORRUPT_RECORD not in schema.fieldNames():
+            fields.append(T.StructField(CORRUPT_RECORD, T.StringType(), True))
+        reader = reader.schema(T.StructType(fields))
+    return reader.json(pattern)

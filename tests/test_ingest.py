@@ -175,3 +175,37 @@ def test_read_plain_and_zstd_files(spark, tmp_dir):
     )
     assert got == want
     assert J.typed_comments(lines).count() == 2 * sum(1 for line in ODD_LINES if python_valid(line) is not None)
+
+
+# Made-up dirty dump lines: a quoted time, a numeric flag, a missing key and a broken line.
+DIRTY = [
+    '{"subreddit":"b","author":"x","edited":false,"created_utc":"1259625600"}',
+    '{"subreddit":"a","author":"y","edited":1259625700,"created_utc":1259625601}',
+    '{"author":"z"}',
+    "{broken",
+]
+
+
+def test_spark_json_reader_permissive(spark, tmp_dir):
+    from pyspark.sql import types as T
+
+    from commonground.sources.dumpfiles import read_json_lines
+
+    path = os.path.join(tmp_dir, "dirty.jsonl")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(DIRTY) + "\n")
+    inferred = read_json_lines(spark, path)
+    assert inferred.count() == 4
+    assert dict(inferred.dtypes)["created_utc"] == "string"
+    declared = T.StructType(
+        [
+            T.StructField("author", T.StringType()),
+            T.StructField("subreddit", T.StringType()),
+            T.StructField("created_utc", T.LongType()),
+            T.StructField("edited", T.BooleanType()),
+        ]
+    )
+    rows = {r.author: r for r in read_json_lines(spark, path, declared).collect()}
+    assert rows["x"].subreddit == "b" and rows["x"].created_utc is None and rows["x"].edited is False
+    assert rows["y"].created_utc == 1259625601 and rows["y"].edited is None
+    assert rows[None]._corrupt_record == "{broken"
