@@ -4,7 +4,9 @@ A streaming aggregation keeps, per (community, day, author), the number of
 rows seen so far; in update mode each micro-batch emits only the keys it
 changed, and ``foreachBatch`` stores them under the batch id. The current
 answer is the latest stored count per key, summed per (community, day).
-A row posted weeks earlier updates its own day whenever it arrives. With no
+A row posted weeks earlier updates its own day whenever it arrives. Every
+``compact_every`` batches the latest count per key is written as a snapshot,
+so the current answer reads one snapshot plus the batches after it. With no
 watermark the state keeps every key; ``watermark`` bounds it at the cost of
 ignoring rows later than that delay.
 """
@@ -18,7 +20,8 @@ from pyspark.sql import types as T
 from commonground.functions.columns import day_of
 from commonground.schema import COMMENT_SCHEMA
 from commonground.session import run_folder
-from commonground.streaming.common import read_batches, run_to_end, stream_table, write_batch
+from commonground.sources.folders import replace_folder
+from commonground.streaming.common import path_exists, read_batches, run_to_end, stream_table, write_batch
 
 KEY_SCHEMA = T.StructType(
     [
@@ -30,7 +33,36 @@ KEY_SCHEMA = T.StructType(
 )
 
 
-def start(comments: DataFrame, root: str, watermark: str | None = None, trigger: dict | None = None):
+def _latest_keys(spark: SparkSession, root: str, before: int | None = None, snapshots_before: int | None = None) -> DataFrame | None:
+    """Latest stored count per (community, day, author) from the newest snapshot and later batches.
+
+    ``before`` limits the batches read; ``snapshots_before`` (default: the same)
+    limits the snapshots, so a compaction never reads the snapshot it writes.
+    """
+    snapshots_before = before if snapshots_before is None else snapshots_before
+    keys = read_batches(spark, f"{root}/keys", KEY_SCHEMA, before=before)
+    snaps_root = f"{root}/key_snapshots"
+    parts = []
+    if path_exists(spark, snaps_root):
+        full = T.StructType(list(KEY_SCHEMA.fields) + [T.StructField("snapshot", T.LongType())])
+        snaps = spark.read.schema(full).parquet(snaps_root)
+        if snapshots_before is not None:
+            snaps = snaps.where(F.col("snapshot") < snapshots_before)
+        if snaps.limit(1).count():
+            newest = snaps.agg(F.max("snapshot")).scalar()
+            parts.append(snaps.where(F.col("snapshot") == newest).withColumnRenamed("snapshot", "batch"))
+            if keys is not None:
+                keys = keys.where(F.col("batch") > newest)
+    if keys is not None:
+        parts.append(keys)
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = Window.partitionBy("subreddit", "day", "author").orderBy(F.col("batch").desc())
+    return rows.withColumn("r", F.row_number().over(latest)).where(F.col("r") == 1).drop("r", "batch")
+
+
+def start(comments: DataFrame, root: str, watermark: str | None = None, trigger: dict | None = None, compact_every: int = 20):
     """Starts the streaming aggregation over ``comments`` (a streaming DataFrame)."""
     rows = comments.where(F.col("subreddit").isNotNull()).withColumn("day", day_of("created_utc"))
     if watermark:
@@ -40,6 +72,10 @@ def start(comments: DataFrame, root: str, watermark: str | None = None, trigger:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("subreddit", "day", "author", "n"), keys, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            snapshot = _latest_keys(spark, root, before=batch_id + 1, snapshots_before=batch_id)
+            replace_folder(spark, f"{root}/key_snapshots/snapshot={batch_id}", snapshot.write.mode("overwrite").parquet)
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -52,11 +88,9 @@ def start(comments: DataFrame, root: str, watermark: str | None = None, trigger:
 
 def current(spark: SparkSession, root: str) -> DataFrame:
     """The activity table as of the last committed micro-batch."""
-    keys = read_batches(spark, f"{root}/keys", KEY_SCHEMA)
-    if keys is None:
+    last = _latest_keys(spark, root)
+    if last is None:
         return spark.createDataFrame([], "subreddit string, day date, comments bigint, authors bigint")
-    latest = Window.partitionBy("subreddit", "day", "author").orderBy(F.col("batch").desc())
-    last = keys.withColumn("r", F.row_number().over(latest)).where(F.col("r") == 1)
     return last.groupBy("subreddit", "day").agg(
         F.sum("n").cast("bigint").alias("comments"), F.count("author").alias("authors")
     )

@@ -47,14 +47,19 @@ def _pairs(members: DataFrame, threshold: int, sign: int) -> DataFrame:
     return pairs.select("community_a", "community_b", F.lit(sign).cast("bigint").alias("delta"))
 
 
-def _members_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """Summed memberships of all batches before ``batch_id`` (snapshot plus later deltas)."""
+def _members_before(spark: SparkSession, root: str, batch_id: int, snapshots_before: int | None = None) -> DataFrame | None:
+    """Memberships of all batches before ``batch_id`` (snapshot plus later deltas).
+
+    ``snapshots_before`` (default ``batch_id``) limits the snapshots read, so a
+    compaction never reads the snapshot it writes.
+    """
+    snapshots_before = batch_id if snapshots_before is None else snapshots_before
     snaps_root = f"{root}/member_snapshots"
     deltas = read_batches(spark, f"{root}/members", MEMBER_SCHEMA, before=batch_id)
     newest = None
     if path_exists(spark, snaps_root):
         full = T.StructType(list(MEMBER_SCHEMA.fields) + [T.StructField("snapshot", T.LongType())])
-        snaps = spark.read.schema(full).parquet(snaps_root).where(F.col("snapshot") < batch_id)
+        snaps = spark.read.schema(full).parquet(snaps_root).where(F.col("snapshot") < snapshots_before)
         newest = snaps.agg(F.max("snapshot")).scalar() if snaps.limit(1).count() else None
     if newest is None:
         return None if deltas is None else deltas.drop("batch")
@@ -92,7 +97,7 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, threshold: int = 3,
     )
     write_batch(delta, f"{root}/pairs", batch_id)
     if compact_every and (batch_id + 1) % compact_every == 0:
-        everything = _members_before(spark, root, batch_id + 1)
+        everything = _members_before(spark, root, batch_id + 1, snapshots_before=batch_id)
         snapshot = everything.groupBy("author", "subreddit").agg(F.sum("n").alias("n"))
         replace_folder(spark, f"{root}/member_snapshots/snapshot={batch_id}", snapshot.write.mode("overwrite").parquet)
 

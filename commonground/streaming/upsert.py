@@ -47,10 +47,16 @@ def _snapshots(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(full).parquet(f"{root}/base")
 
 
-def _state(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+def _state(spark: SparkSession, root: str, before: int | None = None, snapshots_before: int | None = None) -> DataFrame:
+    """Candidates of the table: the newest snapshot plus the changes after it.
+
+    ``before`` limits the change batches read; ``snapshots_before`` (default:
+    the same) limits the snapshots, so a compaction never reads its own output.
+    """
+    snapshots_before = before if snapshots_before is None else snapshots_before
     snaps = _snapshots(spark, root)
-    if before is not None:
-        snaps = snaps.where(F.col("snapshot") < before)
+    if snapshots_before is not None:
+        snaps = snaps.where(F.col("snapshot") < snapshots_before)
     newest = snaps.agg(F.max("snapshot")).scalar()
     base = snaps.where(F.col("snapshot") == newest).drop("snapshot")
     changes = read_batches(spark, f"{root}/changes", SNAPSHOT_SCHEMA, before=before)
@@ -65,7 +71,7 @@ def apply_batch(feed: DataFrame, batch_id: int, root: str, compact_every: int =
     spark = feed.sparkSession
     write_batch(_as_candidates(feed, 1), f"{root}/changes", batch_id)
     if compact_every and (batch_id + 1) % compact_every == 0:
-        merged = _latest(_state(spark, root, before=batch_id + 1))
+        merged = _latest(_state(spark, root, before=batch_id + 1, snapshots_before=batch_id))
         replace_folder(spark, f"{root}/base/snapshot={batch_id}", merged.write.mode("overwrite").parquet)
 
 

@@ -45,6 +45,10 @@ def _forget_last_commit(checkpoint: str) -> None:
 
 
 def _two_phases(spark, files, inbox, schema, run, checkpoint):
+    """Three files as three batches, a crash before the third commit, then the rest.
+
+    With snapshots every three batches the replayed batch is also a compaction.
+    """
     _arrive(files[:3], inbox)
     src = common.stream_table(spark, inbox, schema, files_per_batch=1)
     common.run_to_end(run(src))
@@ -61,14 +65,14 @@ def comment_files(spark, sf01, tmp_path_factory):
 
 def test_activity_survives_replay_and_restart(spark, sf01, comment_files, tmp_dir):
     root = os.path.join(tmp_dir, "state")
-    _two_phases(spark, comment_files, os.path.join(tmp_dir, "in"), COMMENT_SCHEMA, lambda s: activity.start(s, root), f"{root}/checkpoint")
+    _two_phases(spark, comment_files, os.path.join(tmp_dir, "in"), COMMENT_SCHEMA, lambda s: activity.start(s, root, compact_every=3), f"{root}/checkpoint")
     got = activity.current(spark, root)
     assert rows_of(got) == sql_rows(duck_for(sf01), activity.STREAMING_COMMUNITY_ACTIVITY_SQL)
 
 
 def test_overlap_survives_replay_and_restart(spark, sf01, comment_files, tmp_dir):
     root = os.path.join(tmp_dir, "state")
-    _two_phases(spark, comment_files, os.path.join(tmp_dir, "in"), COMMENT_SCHEMA, lambda s: overlap.start(s, root, compact_every=2), f"{root}/checkpoint")
+    _two_phases(spark, comment_files, os.path.join(tmp_dir, "in"), COMMENT_SCHEMA, lambda s: overlap.start(s, root, compact_every=3), f"{root}/checkpoint")
     got = overlap.current(spark, root)
     assert rows_of(got) == sql_rows(duck_for(sf01), plan_overlap.COMMUNITY_OVERLAP_SQL)
 
@@ -93,7 +97,7 @@ def test_upsert_survives_replay_and_restart(spark, sf01, tmp_dir):
     files = _split(feed, "update_seq", os.path.join(tmp_dir, "feed"), 6)
     root = os.path.join(tmp_dir, "state")
     upsert.init_table(spark, read_comments(spark, sf01), root)
-    _two_phases(spark, files, os.path.join(tmp_dir, "in"), UPDATE_SCHEMA, lambda s: upsert.start(s, root, compact_every=2), f"{root}/checkpoint")
+    _two_phases(spark, files, os.path.join(tmp_dir, "in"), UPDATE_SCHEMA, lambda s: upsert.start(s, root, compact_every=3), f"{root}/checkpoint")
     got = upsert.current(spark, root)
     assert rows_of(got) == sql_rows(duck_for(sf01), plan_quality.COMMENT_UPSERT_SQL)
 
