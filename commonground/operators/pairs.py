@@ -11,7 +11,13 @@ author's pairs to a single task:
   inside a block are expanded where the block lives, and pairs across two
   blocks i < j are joined on the key (author, i, j). A heavy author therefore
   spreads over ~(k / block_size)^2 independent tasks, each emitting at most
-  block_size^2 pairs.
+  block_size^2 pairs;
+* only authors with more than ``block_size`` communities have pairs across
+  blocks, so they are found with one extra aggregation and windowed again on
+  their own (:func:`heavy_members`) instead of re-running the full window;
+* the shuffle into the window has an explicit partition count, because its
+  input is small compared with the pairs it turns into and adaptive
+  execution would otherwise merge it into a few tasks.
 
 Because a block's names all precede the next block's names, every generated
 pair already has ``community_a < community_b``; no canonicalisation or
