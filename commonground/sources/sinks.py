@@ -1,5 +1,7 @@
 """Result sinks: Parquet and CSV folders, written by the executors.
 
+Each sink checks what it stored against what it computed (row count and a
+checksum observed during the write) before returning the stored copy.
 Writes replace the target folder, so rerunning a job never appends a second
 copy; a folder is only replaced when this library wrote it (see
 :mod:`commonground.sources.folders`). Each sink reads its folder back with a declared schema so the
@@ -8,7 +10,8 @@ caller can compare what was stored with what was computed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commonground.sources.folders import replace_folder
@@ -42,11 +45,34 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def _fingerprint(df: DataFrame) -> list:
+    """Row count and an order-insensitive checksum of every column."""
+    return [
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias("checksum"),
+    ]
+
+
+def _verified(observation: Observation, back: DataFrame, path: str) -> DataFrame:
+    """Compares what the write saw with what the folder holds; raises on any difference."""
+    written = observation.get
+    stored = back.agg(*_fingerprint(back)).first().asDict()
+    if int(written["rows"]) != int(stored["rows"]) or written["checksum"] != stored["checksum"]:
+        raise IOError(f"{path}: stored rows differ from the computed result ({written} != {stored})")
+    return back
+
+
 def save_parquet(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Writes ``df`` as a Parquet folder (replacing it) and returns the folder read back."""
+    """Writes ``df`` as a Parquet folder (replacing it), checks it and returns it read back.
+
+    The row count and checksum of the computed rows are observed during the
+    write itself, so checking the stored copy costs one scan of the output
+    and no recomputation.
+    """
     schema = df.schema
-    write_parquet(df, path)
-    return read_parquet(spark, path, schema)
+    observation = Observation("written")
+    write_parquet(df.observe(observation, *_fingerprint(df)), path)
+    return _verified(observation, read_parquet(spark, path, schema), path)
 
 
 def save_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -59,5 +85,7 @@ def save_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
         if isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
             raise ValueError(f"CSV holds flat columns only; drop or flatten {field.name!r}")
     schema = df.schema
-    replace_folder(spark, path, df.write.mode("overwrite").options(**CSV_OPTIONS).csv)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    observation = Observation("written")
+    observed = df.observe(observation, *_fingerprint(df))
+    replace_folder(spark, path, observed.write.mode("overwrite").options(**CSV_OPTIONS).csv)
+    return _verified(observation, spark.read.schema(schema).options(**CSV_OPTIONS).csv(path), path)

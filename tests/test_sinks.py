@@ -84,3 +84,20 @@ def test_refuses_to_replace_foreign_folders(spark, sf01, tmp_dir):
     with pytest.raises(FileExistsError):
         overlap.parquet_sink(spark, sf01, out=foreign)
     assert os.path.exists(os.path.join(foreign, "notes.txt"))
+
+
+def test_sink_detects_a_changed_folder(spark, tmp_dir):
+    from pyspark.sql import Observation
+
+    from commonground.sources import sinks
+
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint")
+    path = os.path.join(tmp_dir, "p")
+    sinks.save_parquet(spark, df, path)
+    observation = Observation("w")
+    df.observe(observation, *sinks._fingerprint(df)).write.format("noop").mode("overwrite").save()
+    other = spark.createDataFrame([("a", 1), ("b", 3)], "k string, v bigint")
+    import pytest
+
+    with pytest.raises(IOError):
+        sinks._verified(observation, other, path)
