@@ -109,12 +109,11 @@ def author_fanout(comments: DataFrame, threshold: int = 3) -> DataFrame:
 
 def author_fanout_histogram(comments: DataFrame, threshold: int = 3) -> DataFrame:
     """Active authors per fan-out k, with the k(k-1)/2 pair load of each k."""
-    k = F.col("n_communities")
     return (
         author_fanout(comments, threshold)
         .groupBy("n_communities")
         .agg(F.count(F.lit(1)).alias("authors"))
-        .withColumn("pairs", (F.col("authors") * k * (k - 1) / 2).cast("bigint"))
+        .withColumn("pairs", F.expr("authors * (n_communities * (n_communities - 1) div 2)"))
     )
 
 
@@ -124,7 +123,7 @@ def author_pair_load(comments: DataFrame, threshold: int = 3) -> DataFrame:
     return (
         author_fanout(comments, threshold)
         .where(k >= 2)
-        .select("author", "n_communities", (k * (k - 1) / 2).cast("bigint").alias("pairs"), "comments")
+        .select("author", "n_communities", F.expr("n_communities * (n_communities - 1) div 2").alias("pairs"), "comments")
     )
 
 

@@ -242,7 +242,7 @@ def overlap_threshold_sweep(spark: SparkSession, data_dir: str, max_threshold: i
     author_rows = (
         authors.select(
             F.explode(F.sequence(F.lit(0), F.least(F.col("total"), F.lit(cap)) - 1)).alias("threshold"),
-            (F.col("k") * (F.col("k") - 1) / 2).cast("bigint").alias("pairs"),
+            F.expr("k * (k - 1) div 2").alias("pairs"),
         )
         .groupBy("threshold")
         .agg(F.count(F.lit(1)).alias("active_authors"), F.sum("pairs").alias("shared_total"))
