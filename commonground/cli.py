@@ -1,4 +1,4 @@
-"""Command line: run a job with ``spark-submit -m commonground.cli`` or ``python -m commonground.cli``.
+"""Command line: ``spark-submit --py-files commonground.zip commonground/cli.py ...`` or ``python -m commonground.cli ...``.
 
     overlap-run  --data DIR --month YYYY-MM --out PATH [--threshold 3] [--fraction 1.0]
         Parse one month's dump lines, compute the community overlap, write it
