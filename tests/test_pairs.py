@@ -182,3 +182,24 @@ def test_flagship_plan_has_no_python_or_cartesian(spark, sf01):
     assert schemas
     for line in schemas:
         assert "body" not in line and "created_utc" not in line
+
+
+def test_hot_author_with_default_blocks_and_a_second_author(spark):
+    hot = spark.range(2000).select(
+        F.concat(F.lit("h"), F.col("id").cast("string")).alias("id"),
+        F.lit("hot").alias("author"),
+        F.format_string("c%04d", F.col("id")).alias("subreddit"),
+        F.lit("x").alias("body"),
+    )
+    # A second active author in the first 10 communities, twice each.
+    other = spark.range(20).select(
+        F.concat(F.lit("o"), F.col("id").cast("string")).alias("id"),
+        F.lit("other").alias("author"),
+        F.format_string("c%04d", F.col("id") % 10).alias("subreddit"),
+        F.lit("x").alias("body"),
+    )
+    result = O.community_overlap(hot.unionByName(other), 3)
+    stats = result.groupBy("shared_authors").agg(F.count(F.lit(1)).alias("n")).collect()
+    assert {r.shared_authors: r.n for r in stats} == {2: 45, 1: 1_999_000 - 45}
+    sizes = result.where("community_a = 'c0000' AND community_b = 'c0001'").first()
+    assert (sizes.comments_a, sizes.comments_b) == (3, 3)
