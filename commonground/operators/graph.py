@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commonground.operators import pairs as P
+from commonground.operators.ranking import global_rank
 from commonground.session import checkpoint_root
 
 BROADCAST_LIMIT = 2_000_000
@@ -148,17 +149,23 @@ def components(edges: DataFrame) -> DataFrame:
 def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000, check_every: int = 10) -> DataFrame:
     """Weighted PageRank of the undirected overlap graph by power iteration.
 
-    Each edge carries its share w(u, v) / S(u) of u's weight. The rank vector
-    (one row per node) is joined to the edges each round; iteration stops when
-    the L1 change of a round falls under ``tol``.
+    Each edge carries its share w(u, v) / S(u) of u's weight. Nodes are
+    numbered once with dense integer ids, so every round joins and sums on
+    integer keys; the rank vector (one row per node) is joined to the edges
+    each round, and iteration stops when the L1 change of a round falls under
+    ``tol``. Names are restored once at the end.
     """
     edges = both_directions(counts)
-    total = edges.groupBy("src").agg(F.sum("w").alias("s"))
-    shares = _checkpointed(edges.join(total, "src").select("src", "dst", (F.col("w") / F.col("s")).alias("share")))
-    nodes = total.select(F.col("src").alias("node"))
+    ids = global_rank(edges.select(F.col("src").alias("name")).distinct(), [F.col("name").asc()], "id")
+    src_ids = ids.select(F.col("name").alias("src"), F.col("id").alias("u"))
+    dst_ids = ids.select(F.col("name").alias("dst"), F.col("id").alias("v"))
+    coded = edges.join(src_ids, "src").join(dst_ids, "dst").select("u", "v", "w")
+    total = coded.groupBy("u").agg(F.sum("w").alias("s"))
+    shares = _checkpointed(coded.join(total, "u").select("u", "v", (F.col("w") / F.col("s")).alias("share")))
+    nodes = total.select(F.col("u").alias("node"))
     n = nodes.count()
     if n == 0:
-        return nodes.select(F.col("node").alias("community"), F.lit(0.0).alias("pagerank"))
+        return spark_empty_ranks(counts)
     base = (1.0 - damping) / n
     ranks = _checkpointed(nodes.select("node", F.lit(1.0 / n).alias("r")))
     done = 0
@@ -166,8 +173,8 @@ def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_i
         prev = ranks
         for _ in range(check_every):
             contrib = (
-                shares.join(_maybe_broadcast(ranks.withColumnRenamed("node", "src"), n), "src")
-                .groupBy(F.col("dst").alias("node"))
+                shares.join(_maybe_broadcast(ranks.withColumnRenamed("node", "u"), n), "u")
+                .groupBy(F.col("v").alias("node"))
                 .agg(F.sum(F.col("r") * F.col("share")).alias("c"))
             )
             ranks = contrib.select("node", (F.lit(base) + F.lit(damping) * F.col("c")).alias("r"))
@@ -180,7 +187,13 @@ def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_i
         )
         if delta is None or delta < tol:
             break
-    return ranks.select(F.col("node").alias("community"), F.col("r").alias("pagerank"))
+    named = ids.select(F.col("id").alias("node"), F.col("name").alias("community"))
+    return ranks.join(_maybe_broadcast(named, n), "node").select("community", F.col("r").alias("pagerank"))
+
+
+def spark_empty_ranks(counts: DataFrame) -> DataFrame:
+    """An empty (community, pagerank) table in the session of ``counts``."""
+    return counts.sparkSession.createDataFrame([], "community string, pagerank double")
 
 
 def label_propagation(counts: DataFrame, max_iter: int = 30) -> DataFrame:
