@@ -123,7 +123,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         .withColumns(
             {
                 "n_lines": F.size(split).cast("bigint"),
-                "n_dropped": F.coalesce(F.size("_drop"), F.lit(0)).cast("bigint"),
+                "n_dropped": F.when(F.col("_drop").isNull(), 0).otherwise(F.size("_drop")).cast("bigint"),
                 text: F.when(F.col("_drop").isNull(), F.coalesce(F.col(text), F.lit(""))).otherwise(let(split, rest)),
             }
         )
