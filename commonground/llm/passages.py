@@ -28,7 +28,8 @@ SPAN = 50
 ANCHOR = 25
 STARTS = SPAN - ANCHOR + 1  # windows that can hold an anchor, and anchors that a window can hold
 AROUND = SPAN + STARTS - 1
-PART_BYTES = 8_000_000
+PART_BYTES = 2_000_000
+PARTS_PER_RANGE = 8  # anchors of so many parts' size are compared at once
 OUTSIDE = 255  # no byte of UTF-8
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -99,6 +100,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint").alias("doc_id"), body.alias("text"))
     parts = int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes) + 1
+    ranges = -(-parts // PARTS_PER_RANGE)
     texts = rows.select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"), "doc_id", "text")
 
     def hashes(table: pa.Table) -> pa.Table:
@@ -106,7 +108,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         part = table.column("part")[0].as_py()
         _, data, bounds = _joined(table)
         at, found = _anchors(data, bounds)
-        where, short = _key(found, parts)
+        where, short = _key(found, ranges)
         whole = np.unique(np.column_stack([where.astype(np.uint64) << np.uint64(32) | short, np.searchsorted(bounds, at, "right").astype(np.uint64)]), axis=0)[:, 0] if len(at) else found
         whole = whole[np.concatenate([[True] * min(2, len(whole)), whole[2:] != whole[:-2]]).astype(bool)]
         return _packed(part, whole >> np.uint64(32), hashes=whole.astype(np.uint32))
@@ -114,9 +116,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     def repeated(table: pa.Table) -> pa.Table:
         """For each part, those of its hashes that other documents have too."""
         lists = [np.frombuffer(x, np.uint32) for x in table.column("hashes").to_pylist()]
-        names, counts = np.unique(np.concatenate(lists), return_counts=True)
-        names = names[counts > 1]
-        kept = [np.intersect1d(x, names).tobytes() for x in lists]
+        _, name, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+        several = np.split(counts[name] > 1, np.cumsum(list(map(len, lists)))[:-1])
+        kept = [x[s].tobytes() for x, s in zip(lists, several, strict=True)]
         return pa.table({"part": table.column("part"), "range": table.column("range"), "hashes": pa.array(kept, pa.binary())})
 
     def surroundings(table: pa.Table, shared: pa.Table) -> pa.Table:
@@ -126,7 +128,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         part = table.column("part")[0].as_py()
         table, data, bounds = _joined(table)
         at, found = _anchors(data, bounds)
-        where, short = _key(found, parts)
+        where, short = _key(found, ranges)
         wanted = [np.frombuffer(h, np.uint32).astype(np.uint64) | np.uint64(r << 32) for r, h in zip(shared.column("range").to_pylist(), shared.column("hashes").to_pylist(), strict=True)]
         picked = np.isin(where << np.uint64(32) | short, np.concatenate(wanted)) if wanted else np.zeros(len(at), bool)
         at, where = at[picked], where[picked].astype(np.int64)
