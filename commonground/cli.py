@@ -1,6 +1,6 @@
 """Command line: ``spark-submit --py-files commonground.zip commonground/cli.py ...`` or ``python -m commonground.cli ...``.
 
-    overlap-run  --data DIR --month YYYY-MM --out PATH [--threshold 3] [--fraction 1.0]
+    overlap-run  (--data DIR | --files GLOB) --month YYYY-MM --out PATH [--threshold 3] [--fraction 1.0]
         Parse one month's dump lines, compute the community overlap, write it
         as Parquet to PATH (replacing it) and print the result row count.
     overlap      --data DIR --out PATH [--threshold 3] [--fraction 1.0]
@@ -8,7 +8,7 @@
     ingest       (--data DIR | --files GLOB) --out PATH
         Typed comment table and quarantine under PATH, partitioned by dump
         month, from the comment_lines table or straight from plain or
-        zstd-compressed dump files.
+        zstd-compressed dump files. PATH then serves as DIR for ``overlap``.
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 resources and ``spark.checkpoint.dir`` are whatever spark-submit configures.
@@ -29,7 +29,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="commonground")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("overlap-run")
-    run.add_argument("--data", required=True)
+    given = run.add_mutually_exclusive_group(required=True)
+    given.add_argument("--data")
+    given.add_argument("--files")
     run.add_argument("--month", required=True)
     run.add_argument("--out", required=True)
     run.add_argument("--threshold", type=int, default=3)
@@ -55,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps({"result_rows": n, "path": args.out}))
     elif args.files:
         lines = read_dump_files(spark, args.files)
-        n = ingest.ingest_lines(spark, lines, f"{args.out}/comments", f"{args.out}/quarantine").count()
+        n = ingest.ingest_lines(spark, lines, f"{args.out}/comments.parquet", f"{args.out}/quarantine.parquet").count()
         print(json.dumps({"rows": n, "path": args.out}))
     else:
         n = ingest.archive_ingest(spark, args.data, out=args.out).count()
@@ -64,7 +66,8 @@ def main(argv: list[str] | None = None) -> int:
 
 
 def overlap_run_row(spark: SparkSession, args: argparse.Namespace) -> dict:
-    result = ingest.overlap_run(spark, args.data, args.month, args.threshold, args.fraction, out=args.out).first()
+    lines = read_dump_files(spark, args.files) if args.files else None
+    result = ingest.overlap_run(spark, args.data, args.month, args.threshold, args.fraction, out=args.out, lines=lines).first()
     return result.asDict()
 
 

@@ -18,8 +18,8 @@ def _col(c: str | Column) -> Column:
 
 
 def day_of(epoch_seconds: str | Column) -> Column:
-    """UTC calendar date of an epoch-seconds column, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(_col(epoch_seconds) / SECONDS_PER_DAY).cast("int"))
+    """UTC calendar date of an epoch-seconds column, independent of the session time zone; null beyond the calendar."""
+    return F.date_from_unix_date(F.floor(_col(epoch_seconds) / SECONDS_PER_DAY).try_cast("int"))
 
 
 def month_index_of(epoch_seconds: str | Column) -> Column:

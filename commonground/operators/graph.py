@@ -4,9 +4,7 @@ Edges are the unordered pairs of :func:`commonground.operators.overlap.overlap_p
 with their ``shared_authors`` weight. Iterative algorithms run as repeated
 joins and aggregations; every round is checkpointed to the shared checkpoint
 folder so lineage stays short and a lost executor only costs one round.
-Per-node tables (one row per community) are broadcast into the edge joins
-only while they are under ``broadcast_limit`` rows; beyond that the joins
-shuffle.
+How per-node tables are joined to the edges is left to adaptive execution.
 """
 
 from __future__ import annotations
@@ -18,8 +16,6 @@ from commonground.operators import pairs as P
 from commonground.operators.ranking import global_rank
 from commonground.session import checkpoint_root
 
-BROADCAST_LIMIT = 2_000_000
-
 
 def both_directions(edges: DataFrame, weight: str = "shared_authors") -> DataFrame:
     """(src, dst, weight) for each unordered edge in both directions."""
@@ -28,10 +24,6 @@ def both_directions(edges: DataFrame, weight: str = "shared_authors") -> DataFra
     return fwd.unionByName(rev)
 
 
-def _maybe_broadcast(table: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(table) if rows <= BROADCAST_LIMIT else table
-
-
 def similarity(counts: DataFrame, active: DataFrame) -> DataFrame:
     """Jaccard and cosine of active-author sets for each pair sharing an author."""
     authors = active.groupBy("subreddit").agg(F.count(F.lit(1)).alias("authors"))
@@ -125,16 +117,15 @@ def components(edges: DataFrame) -> DataFrame:
     und = _checkpointed(und)
     labels = und.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
     labels = _checkpointed(labels)
-    n_nodes = labels.count()
     while True:
         nb = (
-            und.join(_maybe_broadcast(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "l"), n_nodes), "dst")
+            und.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "l"), "dst")
             .groupBy(F.col("src").alias("node"))
             .agg(F.min("l").alias("l"))
         )
         step = labels.join(nb, "node").select("node", F.least("label", "l").alias("label"))
         hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = step.join(_maybe_broadcast(hop, n_nodes), "label").select("node", F.least("label", "hop").alias("label"))
+        jumped = step.join(hop, "label").select("node", F.least("label", "hop").alias("label"))
         jumped = _checkpointed(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
         labels = jumped
@@ -173,7 +164,7 @@ def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_i
         prev = ranks
         for _ in range(check_every):
             contrib = (
-                shares.join(_maybe_broadcast(ranks.withColumnRenamed("node", "u"), n), "u")
+                shares.join(ranks.withColumnRenamed("node", "u"), "u")
                 .groupBy(F.col("v").alias("node"))
                 .agg(F.sum(F.col("r") * F.col("share")).alias("c"))
             )
@@ -187,8 +178,10 @@ def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_i
         )
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not settle within {max_iter} rounds")
     named = ids.select(F.col("id").alias("node"), F.col("name").alias("community"))
-    return ranks.join(_maybe_broadcast(named, n), "node").select("community", F.col("r").alias("pagerank"))
+    return ranks.join(named, "node").select("community", F.col("r").alias("pagerank"))
 
 
 def spark_empty_ranks(counts: DataFrame) -> DataFrame:
@@ -196,32 +189,43 @@ def spark_empty_ranks(counts: DataFrame) -> DataFrame:
     return counts.sparkSession.createDataFrame([], "community string, pagerank double")
 
 
-def label_propagation(counts: DataFrame, max_iter: int = 30) -> DataFrame:
+def label_propagation(counts: DataFrame) -> DataFrame:
     """Weighted label propagation: a node takes the label with most edge weight among its neighbors.
 
-    Ties go to the smallest label. Labels start as the node names; rounds stop
-    when no label changes or after ``max_iter`` rounds.
+    Labels start as the node names, ties go to the smallest label, and a node
+    moves only if that gives it more weight inside its cluster. All nodes move
+    at once while that raises the weight inside clusters as a whole. When
+    neighbors start to swap labels instead, only nodes without a neighbor of
+    greater gain move, which raises the weight every time. So the rounds end,
+    at labels that no node can improve on.
     """
     edges = _checkpointed(both_directions(counts))
     labels = _checkpointed(edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    n_nodes = labels.count()
-    for _ in range(max_iter):
-        votes = (
-            edges.join(_maybe_broadcast(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "l"), n_nodes), "dst")
-            .groupBy("src", "l")
-            .agg(F.sum("w").alias("weight"))
-        )
-        best = Window.partitionBy("src").orderBy(F.col("weight").desc(), F.col("l").asc())
-        new = (
-            votes.withColumn("rk", F.row_number().over(best))
-            .where(F.col("rk") == 1)
-            .select(F.col("src").alias("node"), F.col("l").alias("label"))
+    together, inside, before = True, -1, labels
+    while True:
+        votes = edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("l")), "dst").groupBy("src", "l").agg(F.sum("w").alias("weight"))
+        wishes = (
+            votes.join(labels.withColumnRenamed("node", "src"), "src")
+            .groupBy("src", "label")
+            .agg(F.coalesce(F.sum(F.when(F.col("l") == F.col("label"), F.col("weight"))), F.lit(0)).alias("own"), F.min(F.struct(-F.col("weight"), "l")).alias("best"))
+            .select("src", "label", "own", F.col("best.l").alias("wish"), (-F.col("best")["col1"] - F.col("own")).alias("gain"))
         )
-        new = _checkpointed(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
+        wishes = _checkpointed(wishes)
+        weight, moving = wishes.agg(F.coalesce(F.sum("own"), F.lit(0)), F.count_if(F.col("gain") > 0)).first()
+        if together and weight <= inside:
+            together, labels = False, before
+            continue
+        if not moving:
             break
+        movers = wishes.where(F.col("gain") > 0).select("src", "gain")
+        if not together:
+            rival = movers.select(F.col("src").alias("dst"), F.col("gain").alias("rival"))
+            stronger = (F.col("rival") > F.col("gain")) | ((F.col("rival") == F.col("gain")) & (F.col("dst") < F.col("src")))
+            held = edges.join(movers, "src").join(rival, "dst").where(stronger).select("src").distinct()
+            movers = movers.join(held, "src", "left_anti")
+        inside, before = weight, labels
+        moved = movers.select("src", F.lit(True).alias("moves"))
+        labels = _checkpointed(wishes.join(moved, "src", "left").select(F.col("src").alias("node"), F.when(F.col("moves"), F.col("wish")).otherwise(F.col("label")).alias("label")))
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(size, "label").select(F.col("node").alias("community"), "label", "cluster_size")
 

@@ -111,32 +111,32 @@ FROM c WHERE id IS NOT NULL AND created_utc IS NOT NULL
 """
 
 
+def _replace_months(rows: DataFrame, path: str, months: list[str]) -> None:
+    """Writes ``rows`` by dump month and empties those of ``months`` that have none."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dump_month").parquet(path)
+    filled = {r[0] for r in rows.select("dump_month").distinct().collect()}
+    for month in set(months) - filled:
+        rows.drop("dump_month").limit(0).write.mode("overwrite").parquet(f"{path}/dump_month={month}")
+
+
 def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Writes typed comments and quarantined lines, both partitioned by dump month.
 
-    Partitions are overwritten dynamically: rerunning a month replaces only
-    that month's folder, and a rerun after a stop rewrites the same content.
-    Returns the stored table.
+    Rerunning a month replaces only that month's folders, also where the month
+    has no such rows any more, and a rerun after a stop rewrites the same
+    content. Returns the stored table.
     """
-    typed = J.typed_comments(lines)
-    replace_folder(
-        spark,
-        table,
-        typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dump_month").parquet,
-    )
+    months = [r[0] for r in lines.select(J.dump_month()).distinct().collect() if r[0]]  # one per monthly dump
     bad = J.quarantined_lines(lines).withColumn("dump_month", J.dump_month())
-    replace_folder(
-        spark,
-        quarantine,
-        bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dump_month").parquet,
-    )
+    for rows, path in ((J.typed_comments(lines), table), (bad, quarantine)):
+        replace_folder(spark, path, lambda to, rows=rows: _replace_months(rows, to, months))
     return read_parquet(spark, table, INGEST_SCHEMA).select(*INGEST_COLUMNS)
 
 
 def archive_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Turns the raw dump lines into the typed comment table (plus a quarantine folder)."""
     root = out or run_folder(spark, "archive_ingest")
-    return ingest_lines(spark, read_comment_lines(spark, data_dir), f"{root}/comments", f"{root}/quarantine")
+    return ingest_lines(spark, read_comment_lines(spark, data_dir), f"{root}/comments.parquet", f"{root}/quarantine.parquet")
 
 
 def _duck_string(name: str) -> str:
@@ -182,14 +182,15 @@ def overlap_run(
     threshold: int = 3,
     fraction: float = 1.0,
     out: str | None = None,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """One month's dump lines to a stored overlap: parse, compute, write, report.
 
     Malformed lines yield nothing and never stop the run. The pair rows are
     written as a Parquet folder that a rerun replaces; the returned row
-    counts what was written.
+    counts what was written. ``lines`` takes the place of the stored dump lines.
     """
-    lines = read_comment_lines(spark, data_dir).where(F.col("dump_file").startswith(f"comments_{month}_"))
+    lines = (read_comment_lines(spark, data_dir) if lines is None else lines).where(F.col("dump_file").startswith(f"comments_{month}_"))
     parsed = J.with_parsed(lines).where(F.col("_valid"))
     rows = parsed.select(
         J.string_value("id").alias("id"),

@@ -56,8 +56,7 @@ def _read_files(batches):
 
 def read_dump_files(spark: SparkSession, pattern: str) -> DataFrame:
     """All lines of the files matching ``pattern`` (a path or glob on any Hadoop file system)."""
-    files = spark.read.format("binaryFile").load(pattern).select("path")
-    files = files.repartition(F.col("path"))
+    files = spark.read.format("binaryFile").load(pattern).select("path")  # split by file size: large files get tasks of their own
     return files.mapInPandas(_read_files, LINE_SCHEMA)
 
 

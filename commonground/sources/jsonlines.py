@@ -93,7 +93,7 @@ def bigint_value(name: str) -> Column:
     kind = F.schema_of_variant(v)
     text = F.variant_get(v, "$", "string")
     return F.when(kind == "BIGINT", F.variant_get(v, "$", "bigint")).when(
-        (kind == "STRING") & text.rlike(r"^[0-9]+$"), text.try_cast("bigint")
+        (kind == "STRING") & text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint")
     )
 
 

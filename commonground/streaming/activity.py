@@ -21,6 +21,7 @@ from commonground.functions.columns import day_of
 from commonground.schema import COMMENT_SCHEMA
 from commonground.session import run_folder
 from commonground.sources.folders import replace_folder
+from commonground.sources.tables import table_path
 from commonground.streaming.common import path_exists, read_batches, run_to_end, stream_table, write_batch
 
 KEY_SCHEMA = T.StructType(
@@ -99,7 +100,7 @@ def current(spark: SparkSession, root: str) -> DataFrame:
 def streaming_community_activity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streams the comment archive to completion and returns the daily activity table."""
     root = root or run_folder(spark, "streaming_community_activity")
-    source = stream_table(spark, data_dir, COMMENT_SCHEMA, file_glob="comments.parquet")
+    source = stream_table(spark, table_path(data_dir, "comments"), COMMENT_SCHEMA)
     run_to_end(start(source, root))
     return current(spark, root)
 

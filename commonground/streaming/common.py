@@ -16,14 +16,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def stream_table(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files arriving in ``folder`` (optionally only names matching ``file_glob``)."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its (Hadoop) file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the table at ``path``: the Parquet files arriving in a folder, or a table of one file."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:

@@ -16,6 +16,7 @@ from commonground.plans.ingest import INGEST_SCHEMA
 from commonground.schema import INGEST_COLUMNS, LINE_SCHEMA
 from commonground.session import run_folder
 from commonground.sources import jsonlines as J
+from commonground.sources.tables import table_path
 from commonground.streaming.common import run_to_end, stream_table
 
 
@@ -49,7 +50,7 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 def streaming_dump_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streams the dump lines to completion and returns the typed comment table."""
     root = root or run_folder(spark, "streaming_dump_ingest")
-    lines = stream_table(spark, data_dir, LINE_SCHEMA, file_glob="comment_lines.parquet")
+    lines = stream_table(spark, table_path(data_dir, "comment_lines"), LINE_SCHEMA)
     for query in start(lines, f"{root}/comments", f"{root}/quarantine", f"{root}/checkpoints"):
         run_to_end(query)
     return read_table(spark, f"{root}/comments")

@@ -20,7 +20,7 @@ from commonground.operators import dedup as D
 from commonground.schema import COMMENT_COLUMNS, UPDATE_SCHEMA
 from commonground.session import run_folder
 from commonground.sources.folders import replace_folder
-from commonground.sources.tables import read_comments
+from commonground.sources.tables import read_comments, table_path
 from commonground.streaming.common import path_exists, read_batches, run_to_end, stream_table, write_batch
 
 SNAPSHOT_SCHEMA = T.StructType(list(UPDATE_SCHEMA.fields) + [T.StructField("source", T.IntegerType())])
@@ -94,7 +94,7 @@ def streaming_comment_upsert(spark: SparkSession, data_dir: str, root: str | Non
     """Streams the re-crawl feed into the comment table and returns the result."""
     root = root or run_folder(spark, "streaming_comment_upsert")
     init_table(spark, read_comments(spark, data_dir), root)
-    feed = stream_table(spark, data_dir, UPDATE_SCHEMA, file_glob="comment_updates.parquet")
+    feed = stream_table(spark, table_path(data_dir, "comment_updates"), UPDATE_SCHEMA)
     run_to_end(start(feed, root))
     return current(spark, root)
 

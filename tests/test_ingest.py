@@ -138,7 +138,7 @@ def test_ingest_matches_python_on_archive_lines(spark, sf01, tmp_dir):
         if obj is not None:
             want[(f, n)] = dict(python_typed(obj), dump_month=f.split("_")[1], dump_file=f, line_number=n)
     assert got == want
-    quarantine = spark.read.parquet(f"{tmp_dir}/quarantine")
+    quarantine = spark.read.parquet(f"{tmp_dir}/quarantine.parquet")
     assert quarantine.count() == sum(1 for _, _, line in _python_lines(sf01) if python_valid(line) is None)
 
 
