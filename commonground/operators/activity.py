@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commonground.operators.ranking import global_rank, top_k
+from commonground.session import checkpointed
+
+HOT_SHARE = 0.001  # authors above this share of all comments number fewer than its inverse
+
 
 def size_order(community: str = "subreddit") -> list:
     """Comments descending, then name ascending in code-point order."""
@@ -44,12 +48,16 @@ def active_authors(comments: DataFrame, threshold: int = 3, author: str = "autho
 def filter_by_active_authors(comments: DataFrame, threshold: int = 3, author: str = "author", community: str = "subreddit") -> DataFrame:
     """Every community comment written by an active author.
 
-    A left-semi join on the author; adaptive execution splits a hot author's
-    partition of the comment side (skew join) instead of sending it to one task.
+    Authors who wrote more than ``HOT_SHARE`` of the comments are fewer than a
+    thousand, whatever the archive's size. They are broadcast, so their
+    comments stay where they were read; only the others' comments are shuffled.
     """
     rows = comments.where(F.col(community).isNotNull())
-    active = active_authors(comments, threshold, author, community).select(author)
-    return rows.join(active, author, "left_semi")
+    active = checkpointed(active_authors(comments, threshold, author, community))
+    is_hot = F.col("comments") > HOT_SHARE * active.agg(F.sum("comments")).scalar()
+    hot = F.broadcast(active.where(is_hot).select(author))
+    others = rows.join(hot, author, "left_anti").join(active.where(~is_hot).select(author), author, "left_semi")
+    return rows.join(hot, author, "left_semi").unionByName(others)
 
 
 def filter_by_communities(comments: DataFrame, selected: DataFrame | None, community: str = "subreddit") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from commonground.operators import pairs as P
 from commonground.operators.ranking import global_rank
-from commonground.session import checkpoint_root
+from commonground.session import checkpointed
 
 
 def both_directions(edges: DataFrame, weight: str = "shared_authors") -> DataFrame:
@@ -75,7 +75,7 @@ def triangles(counts: DataFrame) -> DataFrame:
     Each triangle is found once, at its lowest endpoint, and credited to its
     three corners.
     """
-    edges = _checkpointed(counts.select("community_a", "community_b"))
+    edges = checkpointed(counts.select("community_a", "community_b"))
     und = both_directions(edges.withColumn("one", F.lit(1)), "one")
     deg = und.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
     da = deg.select(F.col("node").alias("community_a"), F.col("degree").alias("deg_a"))
@@ -101,11 +101,6 @@ def triangles(counts: DataFrame) -> DataFrame:
     )
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def components(edges: DataFrame) -> DataFrame:
     """Connected components: every node labelled with the smallest name it reaches.
 
@@ -114,9 +109,9 @@ def components(edges: DataFrame) -> DataFrame:
     decrease and stay inside the component, so the fixpoint is the minimum.
     """
     und = both_directions(edges.withColumn("one", F.lit(1)), "one").select("src", "dst")
-    und = _checkpointed(und)
+    und = checkpointed(und)
     labels = und.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-    labels = _checkpointed(labels)
+    labels = checkpointed(labels)
     while True:
         nb = (
             und.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "l"), "dst")
@@ -126,7 +121,7 @@ def components(edges: DataFrame) -> DataFrame:
         step = labels.join(nb, "node").select("node", F.least("label", "l").alias("label"))
         hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = step.join(hop, "label").select("node", F.least("label", "hop").alias("label"))
-        jumped = _checkpointed(jumped)
+        jumped = checkpointed(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
         labels = jumped
         if changed == 0:
@@ -152,13 +147,13 @@ def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_i
     dst_ids = ids.select(F.col("name").alias("dst"), F.col("id").alias("v"))
     coded = edges.join(src_ids, "src").join(dst_ids, "dst").select("u", "v", "w")
     total = coded.groupBy("u").agg(F.sum("w").alias("s"))
-    shares = _checkpointed(coded.join(total, "u").select("u", "v", (F.col("w") / F.col("s")).alias("share")))
+    shares = checkpointed(coded.join(total, "u").select("u", "v", (F.col("w") / F.col("s")).alias("share")))
     nodes = total.select(F.col("u").alias("node"))
     n = nodes.count()
     if n == 0:
         return spark_empty_ranks(counts)
     base = (1.0 - damping) / n
-    ranks = _checkpointed(nodes.select("node", F.lit(1.0 / n).alias("r")))
+    ranks = checkpointed(nodes.select("node", F.lit(1.0 / n).alias("r")))
     done = 0
     while done < max_iter:
         prev = ranks
@@ -169,7 +164,7 @@ def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_i
                 .agg(F.sum(F.col("r") * F.col("share")).alias("c"))
             )
             ranks = contrib.select("node", (F.lit(base) + F.lit(damping) * F.col("c")).alias("r"))
-        ranks = _checkpointed(ranks)
+        ranks = checkpointed(ranks)
         done += check_every
         delta = (
             ranks.join(prev.withColumnRenamed("r", "p"), "node")
@@ -199,8 +194,8 @@ def label_propagation(counts: DataFrame) -> DataFrame:
     greater gain move, which raises the weight every time. So the rounds end,
     at labels that no node can improve on.
     """
-    edges = _checkpointed(both_directions(counts))
-    labels = _checkpointed(edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
+    edges = checkpointed(both_directions(counts))
+    labels = checkpointed(edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     together, inside, before = True, -1, labels
     while True:
         votes = edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("l")), "dst").groupBy("src", "l").agg(F.sum("w").alias("weight"))
@@ -210,7 +205,7 @@ def label_propagation(counts: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum(F.when(F.col("l") == F.col("label"), F.col("weight"))), F.lit(0)).alias("own"), F.min(F.struct(-F.col("weight"), "l")).alias("best"))
             .select("src", "label", "own", F.col("best.l").alias("wish"), (-F.col("best")["col1"] - F.col("own")).alias("gain"))
         )
-        wishes = _checkpointed(wishes)
+        wishes = checkpointed(wishes)
         weight, moving = wishes.agg(F.coalesce(F.sum("own"), F.lit(0)), F.count_if(F.col("gain") > 0)).first()
         if together and weight <= inside:
             together, labels = False, before
@@ -225,7 +220,7 @@ def label_propagation(counts: DataFrame) -> DataFrame:
             movers = movers.join(held, "src", "left_anti")
         inside, before = weight, labels
         moved = movers.select("src", F.lit(True).alias("moves"))
-        labels = _checkpointed(wishes.join(moved, "src", "left").select(F.col("src").alias("node"), F.when(F.col("moves"), F.col("wish")).otherwise(F.col("label")).alias("label")))
+        labels = checkpointed(wishes.join(moved, "src", "left").select(F.col("src").alias("node"), F.when(F.col("moves"), F.col("wish")).otherwise(F.col("label")).alias("label")))
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(size, "label").select(F.col("node").alias("community"), "label", "cluster_size")
 

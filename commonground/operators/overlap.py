@@ -5,8 +5,9 @@ placeholder author, top-N) are the same plan with different inputs, keys and
 thresholds:
 
 1. sample once, upstream of both branches;
-2. one aggregation to distinct (group, author, community) memberships;
-3. sizes and active memberships both come from that table;
+2. one aggregation to distinct (group, author, community) memberships, stored;
+3. community ids, sizes and active memberships all come from that table, so
+   the comments are scanned once;
 4. pairs from :func:`commonground.operators.pairs.member_pairs`;
 5. a count per pair and two joins to the sizes.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from commonground.functions.columns import keyed_sample_keep
 from commonground.operators import pairs as P
 from commonground.operators.ranking import global_rank, rank_small, top_k
+from commonground.session import checkpointed
 
 def overlap_order() -> list[Column]:
     """Shared authors descending, then both names ascending: a total order on pairs."""
@@ -53,7 +55,7 @@ def overlap_pairs(
     those ids instead of names: for callers that only count pairs.
     """
     extra = {"activity_n": activity} if activity is not None else None
-    members = P.memberships(rows, author, community, group_cols, extra)
+    members = checkpointed(P.memberships(rows, author, community, group_cols, extra))
     key = community
     if encode:
         ids = community_ids(members, community)
@@ -101,14 +103,11 @@ def community_overlap(
     community; adaptive execution broadcasts it when it is small.
     """
     g = list(group_cols)
-    rows = keyed_sample(rows, fraction, seed)
-    kept = rows.where(F.col(community).isNotNull())
-    sizes = kept.groupBy(*g, community).agg(F.count(F.lit(1)).alias("comments"))
-    ids = community_ids(sizes, community)
-    members = P.memberships(kept, author, community, g).join(ids, community).select(
-        *g, author, F.col("_cid").alias("_community"), "n"
-    )
-    _, pairs = P.pairs_from_members(members, threshold, author, "_community", g, block_size, excluded_authors=excluded_authors)
+    members = checkpointed(P.memberships(keyed_sample(rows, fraction, seed), author, community, g))
+    sizes = members.groupBy(*g, community).agg(F.sum("n").alias("comments"))
+    ids = community_ids(members, community)
+    coded = members.join(ids, community).select(*g, author, F.col("_cid").alias("_community"), "n")
+    _, pairs = P.pairs_from_members(coded, threshold, author, "_community", g, block_size, excluded_authors=excluded_authors)
     counts = P.shared_author_counts(pairs, g)
     named = sizes.join(ids, community)
     a = named.select(*g, F.col("_cid").alias("community_a"), F.col(community).alias("name_a"), F.col("comments").alias("comments_a"))

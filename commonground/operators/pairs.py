@@ -15,9 +15,10 @@ author's pairs to a single task:
 * only authors with more than ``block_size`` communities have pairs across
   blocks, so they are found with one extra aggregation and windowed again on
   their own (:func:`heavy_members`) instead of re-running the full window;
-* the shuffle into the window has an explicit partition count, because its
-  input is small compared with the pairs it turns into and adaptive
-  execution would otherwise merge it into a few tasks.
+* blocks are shuffled by (author, block) before anything is expanded, so the
+  blocks of one author lie in different tasks. That shuffle has an explicit
+  partition count, because its input is small compared with the pairs it turns
+  into and adaptive execution would otherwise merge it into a few tasks.
 
 Because a block's names all precede the next block's names, every generated
 pair already has ``community_a < community_b``; no canonicalisation or
@@ -81,9 +82,6 @@ def active_members(
     m = members.where(F.col(author).isNotNull())
     if excluded_authors:
         m = m.where(~F.col(author).isin(list(excluded_authors)))
-    # An explicit partition count: adaptive execution would otherwise merge
-    # this shuffle by its (small) input size, not by the pairs it will emit.
-    m = m.repartition(shuffle_partitions(m), *group_cols, author)
     ordered = Window.partitionBy(*group_cols, author).orderBy(community)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     m = (
@@ -123,13 +121,15 @@ def heavy_members(
 
 
 def _blocks(active: DataFrame, keep: list[str], community: str, block_size: int) -> DataFrame:
-    return (
+    """Each author's communities in blocks, dealt to tasks by author and block."""
+    blocks = (
         active.where(F.col("k") >= 2)
         .withColumn("block", F.floor((F.col("pos") - 1) / block_size).cast("int"))
         .withColumn("n_blocks", F.ceil(F.col("k") / block_size).cast("int"))
         .groupBy(*keep, "n_blocks", "block")
         .agg(F.sort_array(F.collect_list(community)).alias("items"))
     )
+    return blocks.repartition(shuffle_partitions(blocks), *keep, "block")
 
 
 def member_pairs(

@@ -6,7 +6,7 @@ how many comments does each community have?"
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commonground.functions.columns import keyed_sample_hash, month_index_of, month_label, month_of, pair_struct
@@ -14,7 +14,7 @@ from commonground.operators import activity as A
 from commonground.operators import overlap as O
 from commonground.operators import pairs as P
 from commonground.operators.dedup import latest_versions
-from commonground.session import run_folder
+from commonground.session import checkpointed, run_folder
 from commonground.sources.sinks import save_csv, save_parquet
 from commonground.sources.tables import read_comments
 
@@ -127,29 +127,42 @@ NON_NULL_OVERLAP_SQL = _TOP_OVERLAP_SQL.format(measure="count(author)", n=100, a
 def overlap_by_sample_fraction(spark: SparkSession, data_dir: str, threshold: int = FLAGSHIP_THRESHOLD, steps: int = 6) -> DataFrame:
     """Overlap on nested keyed samples at fractions 1/steps .. steps/steps.
 
-    Each row's hash fixes the smallest fraction that keeps it, so one scan and
-    one exploded column feed all samples; the fraction is then just one more
-    grouping key of the overlap plan.
+    Each row's hash fixes the first sample that holds it. As the samples are
+    nested, an author's pair appears from one sample on: the latest of the
+    first with both memberships and the first in which the author is active.
+    So comments are read once and pairs are generated once for all samples.
     """
-    rows = read_comments(spark, data_dir).select("id", "author", "subreddit")
-    first_k = (F.shiftright(keyed_sample_hash("id") * steps, 32) + 1).cast("int")
-    expanded = rows.withColumn("fraction_sixths", F.explode(F.sequence(first_k, F.lit(steps))))
-    sampled = expanded.groupBy("fraction_sixths").agg(F.count(F.lit(1)).alias("sampled_rows"))
-    _, _, counts = O.overlap_pairs(expanded, threshold, group_cols=["fraction_sixths"], encode=True)
-    summary = counts.groupBy("fraction_sixths").agg(
-        F.count(F.lit(1)).alias("result_rows"), F.sum("shared_authors").alias("shared_total")
-    )
-    ks = spark.range(1, steps + 1).select(F.col("id").cast("int").alias("fraction_sixths"))
-    return (
-        ks.join(sampled, "fraction_sixths", "left")
-        .join(summary, "fraction_sixths", "left")
-        .select(
-            "fraction_sixths",
-            F.coalesce("sampled_rows", F.lit(0)).cast("bigint").alias("sampled_rows"),
-            F.coalesce("result_rows", F.lit(0)).cast("bigint").alias("result_rows"),
-            F.coalesce("shared_total", F.lit(0)).cast("bigint").alias("shared_total"),
-        )
+    first = (F.shiftright(keyed_sample_hash("id") * steps, 32) + 1).cast("int")
+    rows = read_comments(spark, data_dir).select("author", "subreddit", first.alias("first")).where(F.col("first").isNotNull())
+    counts = checkpointed(rows.groupBy("author", "subreddit", "first").agg(F.count(F.lit(1)).alias("n")))
+    ks = range(1, steps + 1)
+
+    def up_to(k: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("first") <= k, F.col("n"))), F.lit(0))
+
+    sampled = counts.agg(F.array(*[F.struct(F.lit(k).alias("fraction_sixths"), up_to(k).alias("sampled_rows")) for k in ks]).alias("s"))
+    kept = counts.where(F.col("subreddit").isNotNull() & F.col("author").isNotNull())
+    active = kept.groupBy("author").agg(F.coalesce(*[F.when(up_to(k) > threshold, k) for k in ks]).alias("active_from"))
+    members = kept.groupBy("author", "subreddit").agg(F.min("first").alias("first"), F.lit(1).alias("n"))
+    members = members.join(active.where(F.col("active_from").isNotNull()), "author").join(O.community_ids(counts.where(F.col("subreddit").isNotNull())), "subreddit")
+    members = checkpointed(members.select("author", F.struct(F.col("_cid").alias("id"), "first").alias("community"), "active_from", "n"))
+    _, pairs = P.pairs_from_members(members, threshold=0, community="community", carry=["active_from"])
+
+    appears = F.greatest("active_from", "community_a.first", "community_b.first")
+    per_pair = pairs.groupBy("community_a.id", F.col("community_b.id").alias("other")).agg(*[F.count_if(appears <= k).alias(f"shared_{k}") for k in ks])
+    summary = per_pair.agg(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(k).alias("fraction_sixths"),
+                    F.count_if(F.col(f"shared_{k}") > 0).alias("result_rows"),
+                    F.coalesce(F.sum(f"shared_{k}"), F.lit(0)).alias("shared_total"),
+                )
+                for k in ks
+            ]
+        ).alias("s")
     )
+    return sampled.select(F.inline("s")).join(summary.select(F.inline("s")), "fraction_sixths")
 
 
 OVERLAP_BY_SAMPLE_FRACTION_SQL = """

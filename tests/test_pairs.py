@@ -178,6 +178,7 @@ def test_flagship_plan_has_no_python_or_cartesian(spark, sf01):
     plan = O.community_overlap(read_comments(spark, sf01), 3)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+    plan = P.memberships(read_comments(spark, sf01))._jdf.queryExecution().executedPlan().toString()
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert schemas
     for line in schemas:
@@ -203,3 +204,30 @@ def test_hot_author_with_default_blocks_and_a_second_author(spark):
     assert {r.shared_authors: r.n for r in stats} == {2: 45, 1: 1_999_000 - 45}
     sizes = result.where("community_a = 'c0000' AND community_b = 'c0001'").first()
     assert (sizes.comments_a, sizes.comments_b) == (3, 3)
+
+
+def test_blocks_of_one_author_are_shuffled_apart_before_expansion(spark):
+    rows = spark.range(400).selectExpr("'hot' AS author", "format_string('c%03d', id) AS subreddit", "1L AS n")
+    active, pairs = P.pairs_from_members(rows, 0, block_size=10)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    explode = next(i for i, line in enumerate(plan) if "Generate" in line)
+    shuffle = next(i for i, line in enumerate(plan) if "RepartitionByExpression" in line and "block" in line)
+    window = next(i for i, line in enumerate(plan) if "Window" in line)
+    assert explode < shuffle < window
+    tasks = P._blocks(active, ["author"], "subreddit", 10).select(F.spark_partition_id()).distinct().count()
+    assert tasks > 3
+    assert pairs.count() == 400 * 399 // 2
+
+
+def test_comments_of_hot_authors_are_not_shuffled_and_none_is_lost(spark):
+    # Made-up comments: one author wrote most, a null author and inactive ones are left out.
+    rows = spark.range(6000).selectExpr(
+        "CAST(id AS STRING) AS id",
+        "CASE WHEN id < 4000 THEN 'hot' WHEN id < 5990 THEN concat('u', id % 398) WHEN id < 5995 THEN concat('once', id) END AS author",
+        "IF(id % 10 = 0, NULL, 'c') AS subreddit",
+    )
+    kept = A.filter_by_active_authors(rows, 3)
+    active = {r.author for r in A.active_authors(rows, 3).collect()}
+    expected = sorted(r.id for r in rows.collect() if r.subreddit and r.author in active)
+    assert "hot" in active and len(active) > 100
+    assert sorted(r.id for r in kept.collect()) == expected
