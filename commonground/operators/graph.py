@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from commonground.operators import pairs as P
 from commonground.operators.ranking import global_rank
 from commonground.session import checkpointed
 
+SPAN_WORDS = 64
+
 
 def both_directions(edges: DataFrame, weight: str = "shared_authors") -> DataFrame:
     """(src, dst, weight) for each unordered edge in both directions."""
@@ -65,39 +66,41 @@ def degree(counts: DataFrame, active: DataFrame) -> DataFrame:
     return deg.join(authors, "community")
 
 
+def neighbor_bits(directed: DataFrame) -> DataFrame:
+    """(node, span, bits): each node's neighbors as bitmaps of ``SPAN_WORDS`` * 64 ids, empty ones left out."""
+    word = F.shiftright("v", 6)
+    words = directed.groupBy(F.col("u").alias("node"), word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(v & 63 AS INT))")).alias("bits"))
+    by_place = F.map_from_entries(F.collect_list(F.struct(F.pmod("word", F.lit(SPAN_WORDS)).alias("place"), "bits")))
+    spans = words.groupBy("node", F.floor(F.col("word") / SPAN_WORDS).alias("span")).agg(by_place.alias("by_place"))
+    places = F.sequence(F.lit(0), F.lit(SPAN_WORDS - 1))
+    return spans.select("node", "span", F.transform(places, lambda i: F.coalesce(F.try_element_at("by_place", i), F.lit(0).cast("bigint"))).alias("bits"))
+
+
 def triangles(counts: DataFrame) -> DataFrame:
     """Degree and triangle count per community.
 
-    Edges are oriented from the lower to the higher (degree, name) endpoint,
-    which bounds every out-list by O(sqrt(edges)). Pairs of out-neighbors
-    (wedges) come from the same blocked pair generator as the overlap, and a
-    wedge closes into a triangle when its two ends are joined by an edge.
-    Each triangle is found once, at its lowest endpoint, and credited to its
-    three corners.
+    Neighbors are kept as bitmaps, so the common neighbors of an edge's two
+    ends are counted word by word and never listed. A triangle is a common
+    neighbor on two edges of each of its corners, so half of the sum over a
+    community's edges is its number of triangles.
     """
-    edges = checkpointed(counts.select("community_a", "community_b"))
-    und = both_directions(edges.withColumn("one", F.lit(1)), "one")
-    deg = und.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
-    da = deg.select(F.col("node").alias("community_a"), F.col("degree").alias("deg_a"))
-    db = deg.select(F.col("node").alias("community_b"), F.col("degree").alias("deg_b"))
-    ranked = edges.join(da, "community_a").join(db, "community_b")
-    a_first = (F.col("deg_a") < F.col("deg_b")) | ((F.col("deg_a") == F.col("deg_b")) & (F.col("community_a") < F.col("community_b")))
-    out = ranked.select(
-        F.when(a_first, F.col("community_a")).otherwise(F.col("community_b")).alias("node"),
-        F.when(a_first, F.col("community_b")).otherwise(F.col("community_a")).alias("nbr"),
-        F.lit(1).cast("bigint").alias("n"),
-    )
-    _, wedges = P.pairs_from_members(out, threshold=0, author="node", community="nbr")
-    closed = wedges.join(edges, ["community_a", "community_b"], "left_semi")
-    corners = closed.select(F.explode(F.array("node", "community_a", "community_b")).alias("node"))
-    tri = corners.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+    edges = counts.select("community_a", "community_b").withColumn("one", F.lit(1))
+    edges = checkpointed(both_directions(edges, "one").select("src", "dst"))
+    ids = global_rank(edges.select(F.col("src").alias("name")).distinct(), [F.col("name").asc()], "id")
+    coded = edges.join(ids.select(F.col("name").alias("src"), F.col("id").alias("u")), "src").join(ids.select(F.col("name").alias("dst"), F.col("id").alias("v")), "dst")
+    coded = checkpointed(coded.select("u", "v"))
+    bits = checkpointed(neighbor_bits(coded))
+    left = bits.select(F.col("node").alias("u"), "span", F.col("bits").alias("left"))
+    right = bits.select(F.col("node").alias("v"), "span", F.col("bits").alias("right"))
+    both = F.zip_with("left", "right", lambda x, y: F.bit_count(x.bitwiseAND(y)))
+    common = F.aggregate(both, F.lit(0), lambda total, n: total + n)
+    met = coded.where(F.col("u") < F.col("v")).join(left, "u").join(right, ["v", "span"]).select("u", "v", common.alias("common"))
+    per_node = met.select(F.explode(F.array("u", "v")).alias("u"), "common").groupBy("u").agg(F.sum("common").alias("common"))
+    degrees = coded.groupBy("u").agg(F.count(F.lit(1)).alias("degree"))
     return (
-        deg.join(tri, "node", "left")
-        .select(
-            F.col("node").alias("community"),
-            F.col("degree").cast("bigint").alias("degree"),
-            F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"),
-        )
+        degrees.join(per_node, "u", "left")
+        .join(ids.select(F.col("id").alias("u"), F.col("name").alias("community")), "u")
+        .select("community", "degree", F.coalesce(F.expr("common div 2"), F.lit(0)).cast("bigint").alias("triangles"))
     )
 
 

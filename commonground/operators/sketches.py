@@ -4,10 +4,13 @@
   few hundred items the sketch keeps exact coupons, so small counts are exact;
   at lg_k = 14 the relative standard error of large counts is about 0.8 %.
 * Quantiles use ``percentile_approx`` with a rank error of 1 / accuracy.
-* Jaccard similarity uses bottom-k MinHash sketches: the k smallest author
-  hashes of each community. A community with at most k active authors keeps
-  its whole set, so its similarities are exact; larger ones are sampled with
-  standard error at most sqrt(J(1 - J) / k).
+* Similar communities are found by MinHash bands: two communities become a
+  candidate when all minimum hashes of a band agree. With 128 bands of two, a
+  pair of similarity 0.3 is missed about 6 times in a million.
+* Their Jaccard similarity is estimated from bottom-k sketches: the k smallest
+  author hashes of each community. A community with at most k active authors
+  keeps its whole set, so its similarities are exact; larger ones are sampled
+  with standard error at most sqrt(J(1 - J) / k).
 """
 
 from __future__ import annotations
@@ -16,6 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commonground.operators import pairs as P
+from commonground.session import checkpointed
+
+SKETCH = 1024
+BANDS = 128
+BAND_ROWS = 2
 
 
 def distinct_estimate(rows: DataFrame, key: str, item: str, lg_k: int = 14) -> DataFrame:
@@ -34,7 +42,7 @@ def quantiles(values: DataFrame, column: str, qs: list[float], accuracy: int = 1
     )
 
 
-def bottom_k_sketches(members: DataFrame, k: int = 256, salts: int = 64, community: str = "subreddit", author: str = "author") -> DataFrame:
+def bottom_k_sketches(members: DataFrame, k: int = SKETCH, salts: int = 64, community: str = "subreddit", author: str = "author") -> DataFrame:
     """(community, sketch, full): the k smallest author hashes per community.
 
     A first top-k runs per (community, salt) so a community with millions of
@@ -56,18 +64,30 @@ def bottom_k_sketches(members: DataFrame, k: int = 256, salts: int = 64, communi
     )
 
 
-def minhash_jaccard(members: DataFrame, k: int = 256, min_estimate: float = 0.175, community: str = "subreddit", author: str = "author") -> DataFrame:
-    """Estimated Jaccard for pairs sharing a sketch element, kept when >= ``min_estimate``.
+def similar_candidates(members: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS, community: str = "subreddit", author: str = "author") -> DataFrame:
+    """(community_a, community_b) for communities whose minimum author hashes agree in a whole band.
+
+    Every task keeps one minimum per community and hash function before the
+    shuffle, so what moves grows with the communities, not with their members.
+    """
+    hashed = members.select(F.col(community).alias("c"), F.xxhash64(author).alias("h"), F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"))
+    lowest = hashed.groupBy("c", "band").agg(*[F.min(F.xxhash64("h", "band", F.lit(r))).alias(f"m{r}") for r in range(rows)])
+    buckets = lowest.select(F.xxhash64("band", *[f"m{r}" for r in range(rows)]).alias("bucket"), "c", F.lit(1).alias("n"))
+    _, pairs = P.pairs_from_members(checkpointed(buckets), threshold=0, author="bucket", community="c")
+    return pairs.select("community_a", "community_b").distinct()
+
+
+def minhash_jaccard(members: DataFrame, k: int = SKETCH, min_estimate: float = 0.175, community: str = "subreddit", author: str = "author") -> DataFrame:
+    """Estimated Jaccard of the pairs of :func:`similar_candidates`, kept when >= ``min_estimate``.
 
     For a pair, tau is the smaller of the two sketches' largest hash (a full
     set has no limit). The elements of either set with hash <= tau are a
     uniform sample of the union, and both sketches contain all of them, so
     the estimate is |A' & B'| / |A' | B'| on the sketches cut at tau.
     """
-    sk = bottom_k_sketches(members, k, community=community, author=author)
-    inverted = sk.select(F.explode("sketch").alias("h"), F.col(community).alias("c"), F.lit(1).cast("bigint").alias("n"))
-    _, shared = P.pairs_from_members(inverted, threshold=0, author="h", community="c")
-    candidates = shared.select("community_a", "community_b").distinct()
+    members = checkpointed(members)
+    candidates = similar_candidates(members, community=community, author=author)
+    sk = checkpointed(bottom_k_sketches(members, k, community=community, author=author))
     a = sk.select(F.col(community).alias("community_a"), F.col("sketch").alias("sa"), F.col("full").alias("fa"))
     b = sk.select(F.col(community).alias("community_b"), F.col("sketch").alias("sb"), F.col("full").alias("fb"))
     joined = candidates.join(a, "community_a").join(b, "community_b")

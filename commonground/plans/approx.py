@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commonground.operators import overlap as O
+from commonground.operators import pairs as P
 from commonground.operators import sketches as S
 from commonground.sources.tables import read_comments
 
@@ -25,7 +25,7 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     return S.quantiles(per_author, "c", QUANTILES, accuracy)
 
 
-def approx_overlap_minhash(spark: SparkSession, data_dir: str, threshold: int = 3, k: int = 256) -> DataFrame:
+def approx_overlap_minhash(spark: SparkSession, data_dir: str, threshold: int = 3) -> DataFrame:
     """Approximate Jaccard of active-author sets for strongly overlapping pairs."""
-    members, active, _ = O.overlap_pairs(read_comments(spark, data_dir), threshold)
-    return S.minhash_jaccard(active.select("subreddit", "author"), k)
+    active = P.active_members(P.memberships(read_comments(spark, data_dir)), threshold)
+    return S.minhash_jaccard(active.select("subreddit", "author"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from commonground.functions.columns import month_of
 from commonground.operators import dedup as D
-from commonground.schema import COMMENT_COLUMNS
+from commonground.schema import COMMENT_COLUMNS, COMMENT_SCHEMA
 from commonground.session import run_folder
-from commonground.sources.sinks import save_parquet
+from commonground.sources.sinks import read_parquet, save_parquet
 from commonground.sources.tables import read_comment_updates, read_comments, read_communities
 
 
@@ -35,14 +35,19 @@ FROM comments GROUP BY id HAVING count(*) >= 2
 """
 
 
-def comment_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def comment_upsert(spark: SparkSession, data_dir: str, table: str | None = None, merged_before: str | None = None) -> DataFrame:
     """Merges the re-crawl feed into the comment table and returns the stored result.
 
+    ``merged_before`` names the result of an earlier merge, to which the feed
+    is then applied; without it the feed is applied to the original archive.
     The merged table is written to a new folder (never over the table being
     read), so a stopped run leaves the previous table intact and a rerun
     recomputes the same result; merging the same feed again changes nothing.
     """
-    merged = D.merge_versions(read_comments(spark, data_dir), read_comment_updates(spark, data_dir))
+    if table is not None and table == merged_before:
+        raise ValueError("a merge needs a folder of its own; the earlier result stays as it is")
+    before = read_parquet(spark, merged_before, COMMENT_SCHEMA) if merged_before else read_comments(spark, data_dir)
+    merged = D.merge_versions(before, read_comment_updates(spark, data_dir))
     return save_parquet(spark, merged, table or run_folder(spark, "comment_upsert"))
 
 

@@ -70,3 +70,26 @@ def test_minhash_on_large_sampled_sets(spark):
     got = {(r.community_a, r.community_b): r.jaccard_estimate for r in S.minhash_jaccard(rows).collect()}
     assert set(got) == {("A", "B")}
     assert abs(got[("A", "B")] - 2000 / 8000) <= 0.1
+
+
+def test_candidates_are_few_beside_all_pairs(spark):
+    # Made-up communities of 60 authors each; all share one author, and every other one copies most of its predecessor.
+    rows = spark.range(200 * 60).selectExpr(
+        "concat('c', lpad(id DIV 60, 3, '0')) AS subreddit",
+        "CASE WHEN id % 60 = 0 THEN 'bot' WHEN id % 60 < 40 THEN concat('u', id DIV 120, '-', id % 60) ELSE concat('v', id) END AS author",
+    )
+    found = {tuple(r) for r in S.similar_candidates(rows).collect()}
+    assert {(f"c{i:03d}", f"c{i + 1:03d}") for i in range(0, 200, 2)} <= found
+    assert len(found) < 0.1 * 200 * 199 / 2
+
+
+def test_estimates_on_communities_of_thousands(spark):
+    # Made-up communities of 6,000 authors, each sharing a different part with the first.
+    parts = [6000, 4000, 3000, 2800]
+    rows = spark.range(0, 6000).selectExpr("'A' AS subreddit", "CAST(id AS STRING) AS author")
+    for i, shared in enumerate(parts):
+        own = spark.range(6000).selectExpr(f"'B{i}' AS subreddit", f"IF(id < {shared}, CAST(id AS STRING), concat('{i}-', id)) AS author")
+        rows = rows.unionByName(own)
+    got = {r.community_b: r.jaccard_estimate for r in S.minhash_jaccard(rows).where("community_a = 'A'").collect()}
+    for i, shared in enumerate(parts):
+        assert abs(got[f"B{i}"] - shared / (12000 - shared)) <= 0.1

@@ -77,3 +77,17 @@ def test_label_propagation_partitions_nodes(spark):
     assert labels["a"] != labels["x"]
     for r in rows:
         assert r.cluster_size == sum(1 for v in labels.values() if v == r.label)
+
+
+def test_triangles_across_bitmap_spans(spark, monkeypatch):
+    monkeypatch.setattr(G, "SPAN_WORDS", 1)
+    edges = [(f"n{a:03d}", f"n{b:03d}", 1) for a, b in itertools.combinations(range(150), 2) if b - a in (1, 2, 70)]
+    adjacent = {(a, b) for a, b, _ in edges}
+    names = sorted({n for e in adjacent for n in e})
+    expected = dict.fromkeys(names, 0)
+    for a, b in adjacent:
+        for c in names:
+            if (b, c) in adjacent and (a, c) in adjacent:
+                for n in (a, b, c):
+                    expected[n] += 1
+    assert {r.community: r.triangles for r in G.triangles(_edges(spark, edges)).collect()} == expected

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from commonground.operators import dedup as D
 from commonground.plans import ingest, overlap, quality
+from commonground.schema import COMMENT_SCHEMA, UPDATE_SCHEMA
 from commonground.sources.sinks import save_csv
 from commonground.sources.tables import read_comment_updates, read_comments
 from tests.conftest import duck_for, rows_of, sql_rows
@@ -75,7 +77,6 @@ def test_dedup_of_a_hot_id(spark):
 
 
 def test_refuses_to_replace_foreign_folders(spark, sf01, tmp_dir):
-    import pytest
 
     foreign = os.path.join(tmp_dir, "foreign")
     os.makedirs(foreign)
@@ -97,7 +98,26 @@ def test_sink_detects_a_changed_folder(spark, tmp_dir):
     observation = Observation("w")
     df.observe(observation, *sinks._fingerprint(df)).write.format("noop").mode("overwrite").save()
     other = spark.createDataFrame([("a", 1), ("b", 3)], "k string, v bigint")
-    import pytest
 
     with pytest.raises(IOError):
         sinks._verified(observation, other, path)
+
+
+def test_second_feed_is_applied_to_the_merged_table(spark, tmp_dir):
+    # Made-up comments: the first feed changes a, the second changes b and adds c.
+    def stored(folder, name, rows, schema):
+        full = spark.createDataFrame(rows, "id string, retrieved_on bigint, score bigint, update_seq bigint")
+        columns = [(F.col(f.name) if f.name in full.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+        full.select(*columns).write.mode("overwrite").parquet(f"{tmp_dir}/{folder}/{name}.parquet")
+
+    for folder, feed in (("one", [("a", 20, 2, 1)]), ("two", [("b", 30, 3, 2), ("c", 30, 4, 3)])):
+        stored(folder, "comments", [("a", 10, 1, 0), ("b", 10, 1, 0)], COMMENT_SCHEMA)
+        stored(folder, "comment_updates", feed, UPDATE_SCHEMA)
+    first = f"{tmp_dir}/merged-1"
+    quality.comment_upsert(spark, f"{tmp_dir}/one", table=first)
+    for run in (2, 3):
+        merged = quality.comment_upsert(spark, f"{tmp_dir}/two", table=f"{tmp_dir}/merged-{run}", merged_before=first)
+        assert sorted((r.id, r.score) for r in merged.collect()) == [("a", 2), ("b", 3), ("c", 4)]
+        first = f"{tmp_dir}/merged-{run}"
+    with pytest.raises(ValueError):
+        quality.comment_upsert(spark, f"{tmp_dir}/two", table=first, merged_before=first)
