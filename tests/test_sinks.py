@@ -77,7 +77,6 @@ def test_dedup_of_a_hot_id(spark):
 
 
 def test_refuses_to_replace_foreign_folders(spark, sf01, tmp_dir):
-
     foreign = os.path.join(tmp_dir, "foreign")
     os.makedirs(foreign)
     with open(os.path.join(foreign, "notes.txt"), "w") as fh:
