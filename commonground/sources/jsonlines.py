@@ -122,18 +122,37 @@ def dump_month(dump_file: str | Column = "dump_file") -> Column:
     return F.nullif(F.regexp_extract(col, _MONTH_IN_FILE, 1), F.lit(""))
 
 
+def _typed_columns() -> list[Column]:
+    return [typed_value(n, t).alias(n) for n, t in COMMENT_FIELDS]
+
+
+def _reason() -> Column:
+    return F.when(F.col("_text") == "", "empty").otherwise("malformed")
+
+
 def typed_comments(lines: DataFrame) -> DataFrame:
     """Valid lines as typed comment rows with dump_month, dump_file, line_number."""
     parsed = with_parsed(lines).where(F.col("_valid"))
-    cols = [typed_value(n, t).alias(n) for n, t in COMMENT_FIELDS]
-    return parsed.select(*cols, dump_month().alias("dump_month"), "dump_file", "line_number").select(*INGEST_COLUMNS)
+    return parsed.select(*_typed_columns(), dump_month().alias("dump_month"), "dump_file", "line_number").select(*INGEST_COLUMNS)
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not exactly one JSON object, with reason 'empty' or 'malformed'."""
     parsed = with_parsed(lines).where(~F.col("_valid"))
-    reason = F.when(F.col("_text") == "", "empty").otherwise("malformed")
-    return parsed.select("dump_file", "line_number", "line", reason.alias("reason"))
+    return parsed.select("dump_file", "line_number", "line", _reason().alias("reason"))
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every line once: ``comment`` if it is valid, else ``reason`` and the ``line`` itself, with its place."""
+    ok = F.col("_valid")
+    return with_parsed(lines).select(
+        dump_month().alias("dump_month"),
+        "dump_file",
+        "line_number",
+        F.when(ok, F.struct(*_typed_columns())).alias("comment"),
+        F.when(~ok, F.col("line")).alias("line"),
+        F.when(~ok, _reason()).alias("reason"),
+    )
 
 
 def scan_key_columns(lines: DataFrame) -> DataFrame:

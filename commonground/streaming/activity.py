@@ -1,26 +1,23 @@
 """Running daily activity per community from the comment stream.
 
-A streaming aggregation keeps, per (community, day, author), the number of
-rows seen so far; in update mode each micro-batch emits only the keys it
-changed, and ``foreachBatch`` stores them under the batch id. The current
-answer is the latest stored count per key, summed per (community, day).
-A row posted weeks earlier updates its own day whenever it arrives. Every
-``compact_every`` batches the latest count per key is written as a snapshot,
-so the current answer reads one snapshot plus the batches after it. With no
-watermark the state keeps every key; ``watermark`` bounds it at the cost of
-ignoring rows later than that delay.
+Each micro-batch counts its own rows per (community, day, author) and stores
+the counts under its batch id; the current answer is their sum. No streaming
+state is kept, so memory does not grow with the archive, and a row posted
+weeks earlier adds to its own day whenever it arrives. A replayed batch
+overwrites its earlier counts. Every ``compact_every`` batches the sums so far
+are written as a snapshot, so the current answer reads one snapshot plus the
+batches after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commonground.functions.columns import day_of
 from commonground.schema import COMMENT_SCHEMA
 from commonground.session import run_folder
-from commonground.sources.folders import replace_folder
 from commonground.sources.tables import table_path
 from commonground.streaming.common import path_exists, read_batches, run_to_end, stream_table, write_batch
 
@@ -34,62 +31,42 @@ KEY_SCHEMA = T.StructType(
 )
 
 
-def _latest_keys(spark: SparkSession, root: str, before: int | None = None, snapshots_before: int | None = None) -> DataFrame | None:
-    """Latest stored count per (community, day, author) from the newest snapshot and later batches.
+def _key_counts(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """Rows per (community, day, author) from the newest snapshot and the batches after it.
 
-    ``before`` limits the batches read; ``snapshots_before`` (default: the same)
-    limits the snapshots, so a compaction never reads the snapshot it writes.
+    ``before`` limits both to smaller batch ids. A snapshot carries the id of
+    the last batch in it.
     """
-    snapshots_before = before if snapshots_before is None else snapshots_before
-    keys = read_batches(spark, f"{root}/keys", KEY_SCHEMA, before=before)
-    snaps_root = f"{root}/key_snapshots"
-    parts = []
-    if path_exists(spark, snaps_root):
-        full = T.StructType(list(KEY_SCHEMA.fields) + [T.StructField("snapshot", T.LongType())])
-        snaps = spark.read.schema(full).parquet(snaps_root)
-        if snapshots_before is not None:
-            snaps = snaps.where(F.col("snapshot") < snapshots_before)
-        if snaps.limit(1).count():
-            newest = snaps.agg(F.max("snapshot")).scalar()
-            parts.append(snaps.where(F.col("snapshot") == newest).withColumnRenamed("snapshot", "batch"))
-            if keys is not None:
-                keys = keys.where(F.col("batch") > newest)
-    if keys is not None:
-        parts.append(keys)
-    if not parts:
+    counts = read_batches(spark, f"{root}/keys", KEY_SCHEMA, before=before)
+    if counts is None:
         return None
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    latest = Window.partitionBy("subreddit", "day", "author").orderBy(F.col("batch").desc())
-    return rows.withColumn("r", F.row_number().over(latest)).where(F.col("r") == 1).drop("r", "batch")
+    if path_exists(spark, f"{root}/key_snapshots"):
+        snapshots = read_batches(spark, f"{root}/key_snapshots", KEY_SCHEMA, before=before)
+        newest = snapshots.agg(F.max("batch")).scalar()
+        counts = counts.where(F.col("batch") > F.coalesce(newest, F.lit(-1))).unionByName(snapshots.where(F.col("batch") == newest))
+    return counts.groupBy("subreddit", "day", "author").agg(F.sum("n").alias("n"))
 
 
-def start(comments: DataFrame, root: str, watermark: str | None = None, trigger: dict | None = None, compact_every: int = 20):
-    """Starts the streaming aggregation over ``comments`` (a streaming DataFrame)."""
-    rows = comments.where(F.col("subreddit").isNotNull()).withColumn("day", day_of("created_utc"))
-    if watermark:
-        rows = rows.withColumn("posted", F.timestamp_seconds("created_utc")).withWatermark("posted", watermark)
-    counts = rows.groupBy("subreddit", "day", "author").agg(F.count(F.lit(1)).alias("n"))
-    keys = f"{root}/keys"
+def start(comments: DataFrame, root: str, trigger: dict | None = None, compact_every: int = 20):
+    """Starts counting ``comments`` (a streaming DataFrame) into ``root``."""
+    rows = comments.where(F.col("subreddit").isNotNull()).select("subreddit", day_of("created_utc").alias("day"), "author")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("subreddit", "day", "author", "n"), keys, batch_id)
+        spark = batch.sparkSession
+        write_batch(batch.groupBy("subreddit", "day", "author").agg(F.count(F.lit(1)).alias("n")), f"{root}/keys", batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            spark = batch.sparkSession
-            snapshot = _latest_keys(spark, root, before=batch_id + 1, snapshots_before=batch_id)
-            replace_folder(spark, f"{root}/key_snapshots/snapshot={batch_id}", snapshot.write.mode("overwrite").parquet)
-
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(store)
-        .trigger(**(trigger or {"availableNow": True}))
-    )
+            own = spark.read.schema(KEY_SCHEMA).parquet(f"{root}/keys/batch={batch_id}")
+            earlier = _key_counts(spark, root, before=batch_id)
+            every = own if earlier is None else earlier.unionByName(own).groupBy("subreddit", "day", "author").agg(F.sum("n").alias("n"))
+            write_batch(every, f"{root}/key_snapshots", batch_id)
+
+    writer = rows.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(store).trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:
     """The activity table as of the last committed micro-batch."""
-    last = _latest_keys(spark, root)
+    last = _key_counts(spark, root)
     if last is None:
         return spark.createDataFrame([], "subreddit string, day date, comments bigint, authors bigint")
     return last.groupBy("subreddit", "day").agg(

@@ -106,6 +106,14 @@ def test_quarantine_reasons(odd_lines):
     assert got == want
 
 
+def test_one_parse_gives_comments_and_quarantine(odd_lines):
+    parsed = J.parsed_lines(odd_lines)
+    typed = parsed.where("comment IS NOT NULL").select("comment.*", "dump_month", "dump_file", "line_number")
+    assert rows_of(typed) == rows_of(J.typed_comments(odd_lines).select(*typed.columns))
+    bad = parsed.where("comment IS NULL").select("dump_file", "line_number", "line", "reason")
+    assert rows_of(bad) == rows_of(J.quarantined_lines(odd_lines))
+
+
 def test_scan_keeps_corrupt_text(odd_lines):
     got = {r.line_number: r for r in J.scan_key_columns(odd_lines).collect()}
     assert 5 not in got  # the zero-length line is skipped

@@ -68,6 +68,7 @@ def test_activity_survives_replay_and_restart(spark, sf01, comment_files, tmp_di
     _two_phases(spark, comment_files, os.path.join(tmp_dir, "in"), COMMENT_SCHEMA, lambda s: activity.start(s, root, compact_every=3), f"{root}/checkpoint")
     got = activity.current(spark, root)
     assert rows_of(got) == sql_rows(duck_for(sf01), activity.STREAMING_COMMUNITY_ACTIVITY_SQL)
+    assert not os.path.exists(f"{root}/checkpoint/state")  # the counts live in files alone
 
 
 def test_overlap_survives_replay_and_restart(spark, sf01, comment_files, tmp_dir):
