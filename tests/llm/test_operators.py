@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -218,6 +219,16 @@ def test_toxicity_on_held_out_inflections(spark):
     assert {r.score < 0.01 for r in toxicity.toxicity_scores(docs, known.limit(0)).collect()} == {True}
 
 
+def test_toxic_spellings_are_learnt_from_every_labelled_document(spark):
+    stems = ["".join(x) for x in itertools.product("bdfgk", "aeiou", "lmnrs")]
+    rows = [(i, f"plain words here {stem}{stem}" if i % 2 else "plain words here and there", i % 2) for i, stem in enumerate(stems)]  # made-up words, each in one document
+    known = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit(known.drop("toxic"), known.drop("text"), max_labelled=5)
+    found = toxicity.word_evidence(known.where("toxic = 1"), model.ratio).collect()
+    learnt = [r._most for r in found if zlib.crc32(str(r.doc_id).encode()) % 4 != 2]
+    assert len(learnt) > 40 and min(learnt) > 3
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><header><p>Site, name.</p></header>
 <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use cookies, as all do.</div>
 <article><h1>A &amp; B</h1><p>First   paragraph, with <b>bold</b>&nbsp;words. And more of it.<br>Next line.<p>Second, unclosed one.
