@@ -81,7 +81,7 @@ def line_frequency_verdicts(
     """doc_id and the share of its words left after removing its host's frequent lines, for depleted documents.
 
     A line is frequent on a host when more than ``line_documents`` distinct
-    texts there hold it, and more than ``line_share`` of the host's documents.
+    texts there hold it, and more than ``line_share`` of the host's distinct texts.
     Rows with a null host form one host; rows without an id get no verdict;
     rows that share an id are judged together.
     """
@@ -97,7 +97,7 @@ def line_frequency_verdicts(
         .where(F.col("n") > 0)
     )
     lines = stored(lines)
-    hosts = docs.groupBy(F.col(host).alias("_host")).agg(F.count(F.lit(1)).alias("host_documents"))
+    hosts = lines.select(F.col("host").alias("_host"), "text_hash").distinct().groupBy("_host").agg(F.count(F.lit(1)).alias("host_texts"))
     frequent = (
         lines.select("host", "line_hash", "text_hash")
         .distinct()
@@ -105,7 +105,7 @@ def line_frequency_verdicts(
         .agg(F.count(F.lit(1)).alias("documents"))
         .where(F.col("documents") > line_documents)
         .join(hosts, F.col("host").eqNullSafe(F.col("_host")))
-        .where(F.col("documents") > line_share * F.col("host_documents"))
+        .where(F.col("documents") > line_share * F.col("host_texts"))
         .select("line_hash", F.lit(True).alias("frequent"))
     )
     left = F.sum(F.when(F.col("frequent"), 0).otherwise(F.col("n"))) / F.sum("n")

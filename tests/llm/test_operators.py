@@ -94,6 +94,13 @@ def test_boilerplate_depletes_documents(spark):
     assert all(k for i, k in kept.items() if i >= 100)
 
 
+def test_copies_do_not_raise_the_limit_of_frequent_lines(spark):
+    rows = [(i, f"the same notice on every page\n{i}", "h") for i in range(4)] + [(i, "another text", "h") for i in range(4, 24)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = quality.line_frequency_verdicts(docs, line_documents=2, line_share=0.5).collect()
+    assert {r.doc_id for r in found} == {0, 1, 2, 3}  # 4 of 5 texts, though only 4 of 24 documents
+
+
 def test_mix_reaches_its_targets(docs):
     plan = mixing.mix_plan(docs).collect()
     sizes, taken, targets = defaultdict(int), defaultdict(int), {}
