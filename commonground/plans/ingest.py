@@ -10,8 +10,9 @@ from commonground.operators import overlap as O
 from commonground.schema import COMMENT_SCHEMA, INGEST_COLUMNS, OVERLAP_COLUMNS
 from commonground.session import checkpointed, run_folder
 from commonground.sources import jsonlines as J
+from commonground.sources.dumpfiles import read_dump_files, write_dump_files
 from commonground.sources.folders import replace_folder
-from commonground.sources.sinks import read_parquet, write_parquet
+from commonground.sources.sinks import read_parquet, save_parquet, write_parquet
 from commonground.sources.tables import read_comment_lines
 
 INGEST_SCHEMA = T.StructType(
@@ -222,3 +223,38 @@ pairs AS (SELECT a.subreddit, b.subreddit FROM member a JOIN member b ON a.autho
           GROUP BY a.subreddit, b.subreddit)
 SELECT '2010-04' AS month, CAST(3 AS INTEGER) AS threshold, count(*) AS result_rows FROM pairs
 """
+
+
+def dump_files_overlap(spark: SparkSession, data_dir: str, threshold: int = 3, out: str | None = None) -> DataFrame:
+    """From dump files to the overlap in one run.
+
+    The stored dump lines are laid out as the monthly .zst files they came in.
+    Those files are read, their comments stored as a typed table, and the
+    overlap computed from that table is stored beside it. Given the same ``out``, a rerun replaces all three.
+    """
+    root = out or run_folder(spark, "dump_files_overlap")
+    write_dump_files(read_comment_lines(spark, data_dir), f"{root}/dumps")
+    return files_overlap(spark, f"{root}/dumps/*.zst", root, threshold)
+
+
+def files_overlap(spark: SparkSession, files: str, out: str, threshold: int = 3) -> DataFrame:
+    """Reads the dump files that match ``files``; stores their comments and the overlap under ``out`` and returns the latter."""
+    comments = ingest_lines(spark, read_dump_files(spark, files), f"{out}/comments.parquet", f"{out}/quarantine.parquet")
+    return save_parquet(spark, O.community_overlap(comments, threshold), f"{out}/overlap.parquet").select(*OVERLAP_COLUMNS)
+
+
+DUMP_FILES_OVERLAP_SQL = f"""
+WITH v AS (SELECT trim(line, ' \t') AS j FROM comment_lines WHERE {_DUCK_VALID}),
+kept AS (
+  SELECT CASE WHEN json_type(j, '$.author') = 'VARCHAR' THEN json_extract_string(j, '$.author') END AS author,
+         json_extract_string(j, '$.subreddit') AS subreddit
+  FROM v WHERE json_type(j, '$.subreddit') = 'VARCHAR'),
+sizes AS (SELECT subreddit, count(*) AS n FROM kept GROUP BY subreddit),
+active AS (SELECT author FROM kept WHERE author IS NOT NULL GROUP BY author HAVING count(*) > 3),
+member AS (SELECT DISTINCT author, subreddit FROM kept WHERE author IN (SELECT author FROM active)),
+pairs AS (
+  SELECT a.subreddit AS community_a, b.subreddit AS community_b, count(*) AS shared_authors
+  FROM member a JOIN member b ON a.author = b.author AND a.subreddit < b.subreddit GROUP BY a.subreddit, b.subreddit)
+SELECT p.*, sa.n AS comments_a, sb.n AS comments_b
+FROM pairs p JOIN sizes sa ON sa.subreddit = community_a JOIN sizes sb ON sb.subreddit = community_b
+"""

@@ -296,18 +296,21 @@ def _monthly_shared(rows: DataFrame, threshold: int) -> DataFrame:
 
 
 def overlap_month_change(spark: SparkSession, data_dir: str, threshold: int = FLAGSHIP_THRESHOLD) -> DataFrame:
-    """Shared authors per pair in each month next to the month before, with the change."""
+    """Shared authors per pair in each calendar month next to the month before, with the change.
+
+    A month without comments between others counts: everything drops to 0 there.
+    """
     comments = read_comments(spark, data_dir)
     shared = _monthly_shared(comments, threshold)
     now = shared.select("month_idx", "community_a", "community_b", F.col("shared_authors").alias("after"), F.lit(0).cast("bigint").alias("before"))
     nxt = shared.select((F.col("month_idx") + 1).alias("month_idx"), "community_a", "community_b", F.lit(0).cast("bigint").alias("after"), F.col("shared_authors").alias("before"))
-    months = comments.select(month_index_of("created_utc").alias("month_idx")).distinct()
-    later = months.where(F.col("month_idx") > months.agg(F.min("month_idx")).scalar())
+    months = comments.select(month_index_of("created_utc").alias("month_idx"))
+    first, last = months.agg(F.min("month_idx"), F.max("month_idx")).first()
     both = (
         now.unionByName(nxt)
         .groupBy("month_idx", "community_a", "community_b")
         .agg(F.sum("before").alias("shared_before"), F.sum("after").alias("shared_after"))
-        .join(F.broadcast(later), "month_idx", "left_semi")
+        .where((F.col("month_idx") > F.lit(first)) & (F.col("month_idx") <= F.lit(last)))
     )
     return both.select(
         month_label("month_idx").alias("month"),
@@ -331,7 +334,7 @@ shared AS (
   SELECT a.m, a.subreddit AS ca, b.subreddit AS cb, count(*) AS s
   FROM member a JOIN member b ON a.m = b.m AND a.author = b.author AND a.subreddit < b.subreddit
   GROUP BY a.m, a.subreddit, b.subreddit),
-months AS (SELECT DISTINCT m FROM base WHERE m > (SELECT min(m) FROM base)),
+months AS (SELECT unnest(range(min(m) + 1, max(m) + 1)) AS m FROM base),
 keys AS (SELECT m, ca, cb FROM shared UNION SELECT m + 1, ca, cb FROM shared)
 SELECT printf('%04d-%02d', k.m // 12, k.m % 12 + 1) AS month, k.ca AS community_a, k.cb AS community_b,
        coalesce(p.s, 0) AS shared_before, coalesce(c.s, 0) AS shared_after,

@@ -1,4 +1,4 @@
-"""Reading monthly dump files (plain or zstd-compressed JSON Lines) into lines.
+"""Monthly dump files (plain or zstd-compressed JSON Lines), read into lines and written from them.
 
 Spark lists the files; each file is then one task that streams it through a
 decompressor and emits (dump_file, line_number, line) in Arrow batches, so a
@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import io
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commonground.schema import LINE_SCHEMA
+from commonground.sources.folders import replace_folder
 
 MAX_WINDOW = 2**31
 BATCH_LINES = 8192
@@ -60,6 +62,53 @@ def read_dump_files(spark: SparkSession, pattern: str) -> DataFrame:
     return files.mapInPandas(_read_files, LINE_SCHEMA)
 
 
+def _write_files(folder: str):
+    def write(batches):
+        import pyarrow as pa
+        import zstandard
+        from pyarrow import fs as pafs
+
+        filesystem, inner = pafs.FileSystem.from_uri(folder)
+        name, stream, lines, attempt = None, None, 0, uuid.uuid4().hex
+
+        def finished():
+            stream.close()  # closes the file below it as well
+            filesystem.move(f"{inner}/_{attempt}-{name}", f"{inner}/{name}.zst")
+            return pa.RecordBatch.from_pydict({"dump_file": [name], "lines": [lines]})
+
+        for batch in batches:
+            for file, line in zip(batch.column("dump_file").to_pylist(), batch.column("line").to_pylist(), strict=True):
+                if file != name:
+                    if stream:
+                        yield finished()
+                    name, lines = file, 0
+                    stream = zstandard.ZstdCompressor().stream_writer(filesystem.open_output_stream(f"{inner}/_{attempt}-{name}", compression=None))
+                stream.write(f"{line}\n".encode())
+                lines += 1
+        if stream:
+            yield finished()
+
+    return write
+
+
+def write_dump_files(lines: DataFrame, folder: str) -> int:
+    """Writes each ``dump_file`` of ``lines`` as a .zst file in ``folder``, its lines in order; returns the number of files.
+
+    One task streams each file. It gets its name when it is complete, so
+    an attempt that was lost leaves no half file behind under that name. The folder is replaced if this library wrote it.
+    """
+    spark = lines.sparkSession
+
+    def write(path: str) -> None:
+        lines.limit(0).select("dump_file", "line").write.mode("overwrite").partitionBy("dump_file").text(path)  # empties the folder
+        ordered = lines.select("dump_file", "line_number", "line").repartition("dump_file").sortWithinPartitions("dump_file", "line_number")
+        written.append(ordered.mapInArrow(_write_files(path), "dump_file string, lines bigint").count())
+
+    written: list[int] = []
+    replace_folder(spark, folder, write)
+    return written[0]
+
+
 CORRUPT_RECORD = "_corrupt_record"
 
 

@@ -29,6 +29,10 @@ _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NOT_BRACKET = r"[^\[\]{}]"
 _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 _MONTH_IN_FILE = r"(\d{4}-\d{2})"
+# A struct of variants takes the last value of a repeated key, where a variant of the whole object refuses the line.
+_KNOWN_KEYS = ", ".join(f"{name} variant" for name, _ in COMMENT_FIELDS)
+_STRICT = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Booleans that may arrive as an epoch number; a number then means true.
 NUMERIC_TRUE_FIELDS = ("edited",)
 
@@ -51,10 +55,20 @@ def _brackets_close_once(brackets: Column) -> Column:
     return (depth["d"] == 0) & (depth["z"] == 1)
 
 
+def _object_with_repeated_keys(text: Column) -> Column:
+    """Variant of an object that repeats keys, with the last value of each comment key; null if ``text`` is not JSON."""
+    found = F.from_json(text, f"{_KNOWN_KEYS}, _corrupt string", _STRICT)
+    return F.when(found["_corrupt"].isNull(), F.try_parse_json(F.to_json(found)))
+
+
 def with_parsed(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Adds ``_text`` (trimmed), ``_v`` (variant of the object) and ``_valid``."""
+    """Adds ``_text`` (trimmed), ``_v`` (variant of the object) and ``_valid``.
+
+    Of a repeated key the last value counts; ``_v`` then has the keys of a
+    comment only.
+    """
     text = trimmed_text(line)
-    parsed = lines.withColumn("_text", text).withColumn("_v", F.try_parse_json(F.col("_text")))
+    parsed = lines.withColumn("_text", text).withColumn("_v", F.coalesce(F.try_parse_json("_text"), _object_with_repeated_keys(F.col("_text"))))
     shape = F.regexp_replace(F.col("_text"), _STRING_LITERAL, "")
     brackets = F.regexp_replace(shape, _NOT_BRACKET, "")
     valid = (
