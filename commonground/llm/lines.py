@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commonground.llm.text import WHITE_SPACE, ascii_lower, let, read_documents, stored
+from commonground.llm.text import WHITE_SPACE, ascii_lower, let, packed, read_documents, stored, unpacked
 from commonground.session import run_folder
 
 MIN_CHARS = 10
@@ -118,16 +118,11 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_drop"))
         return F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
 
-    return (
-        counted.join(dropped, F.col(doc_id) == F.col("_id"), "left")
-        .withColumns(
-            {
-                "n_lines": F.size(split).cast("bigint"),
-                "n_dropped": F.when(F.col("_drop").isNull(), 0).otherwise(F.size("_drop")).cast("bigint"),
-                text: F.when(F.col("_drop").isNull(), F.coalesce(F.col(text), F.lit(""))).otherwise(let(split, rest)),
-            }
-        )
-        .drop("_id", "_drop")
+    none = F.col("_drop").isNull()
+    split = F.split(F.coalesce(F.col("row")[text], F.lit("")), "\n")
+    left = F.when(none, F.coalesce(F.col("row")[text], F.lit(""))).otherwise(let(split, rest))
+    return packed(counted).join(dropped, F.col("row")[doc_id] == F.col("_id"), "left").select(
+        *unpacked(counted.columns, {text: left}), F.size(split).cast("bigint").alias("n_lines"), F.when(none, 0).otherwise(F.size("_drop")).cast("bigint").alias("n_dropped")
     )
 
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from commonground.llm.text import read_documents, stored, word_count
+from commonground.llm.text import packed, read_documents, stored, unpacked, word_count
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
@@ -94,19 +94,19 @@ def mix_plan(
 ) -> DataFrame:
     """How many words the mix takes from each document, repeats counted.
 
-    One row per input row: doc_id, size, source_size, target (of its source)
-    and taken. Documents without words take no part (taken 0); a null source
+    One row per input row: doc_id, size, source_size, target (of its source),
+    taken, and text_hash, which tells rows apart that share an id or have none. Documents without words take no part (taken 0); a null source
     is a source. No document is taken more than ``max_repeats`` times. The
     same rows and seed give the same plan, however they are partitioned.
     """
-    sized = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")))
+    sized = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), F.xxhash64(text).alias("text_hash")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     sources = source_targets(sources, weights, max_repeats).withColumn("blocks", F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("bigint"))
     sources = stored(apportion(sources, "target", F.col("blocks"), [], ["source_no"]).withColumnRenamed("quota", "source_quota"))
 
     facts = sources.withColumnRenamed("source", "_source").withColumn("shards", F.ceil(F.col("documents") / SHARD_DOCUMENTS))
     dealt = sized.join(facts, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "size", "source_no", "source_size", "target", "source_quota", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "shards").alias("shard")
+        "doc_id", "text_hash", "size", "source_no", "source_size", "target", "source_quota", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "shards").alias("shard")
     )
     shards = dealt.groupBy("source_no", "source_quota", "shard").agg(F.sum("size").alias("shard_size"))
     shards = apportion(shards, "shard_size", F.col("source_quota"), ["source_no"], ["shard"]).select("source_no", "shard", "shard_size", "quota")
@@ -119,7 +119,7 @@ def mix_plan(
         .withColumn("_rounds", F.when(F.col("shard_size") > 0, F.floor(wanted / F.col("shard_size"))).otherwise(0))
         .withColumn("_rest", wanted - F.col("_rounds") * F.col("shard_size"))
         .withColumn("_part", F.greatest(F.lit(0), F.least("_end", "_rest") - F.col("_end") + F.col("size")))
-        .select("doc_id", "size", "source_size", "target", (F.col("_rounds") * F.col("size") + F.col("_part")).cast("bigint").alias("taken"))
+        .select("doc_id", "size", "source_size", "target", (F.col("_rounds") * F.col("size") + F.col("_part")).cast("bigint").alias("taken"), "text_hash")
     )
 
 
@@ -134,17 +134,17 @@ def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     A document taken several times comes out as several rows, and one taken in
     part ends after the last word taken; ``n_chars``, if there, follows the
-    text. Rows that share an id are one document and need equal texts.
+    text. Rows that share id and text, or have the same text and no id, are one document.
     """
-    plan = mix_plan(docs, doc_id, text, source, **options).where(F.col("taken") > 0)
-    plan = plan.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = docs.join(plan, F.col(doc_id) == F.col("_id")).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.ceil(F.col("_taken") / F.col("_size")))))
-    left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
-    cut = F.when(left >= F.col("_size"), F.col(text)).otherwise(first_words(F.col(text), left.cast("int")))
-    mixed = copies.withColumn(text, cut)
+    plan = mix_plan(docs, doc_id, text, source, **options).where(F.col("taken") > 0).dropDuplicates(["doc_id", "text_hash"])
+    same = F.col("row")[doc_id].eqNullSafe(F.col("doc_id")) & (F.xxhash64(F.col("row")[text]) == F.col("text_hash"))
+    copies = packed(docs).join(plan, same).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.ceil(F.col("taken") / F.col("size")))))
+    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    cut = F.when(left >= F.col("size"), F.col("row")[text]).otherwise(first_words(F.col("row")[text], left.cast("int")))
+    mixed = copies.select(*unpacked(docs.columns, {text: cut}))
     if n_chars in docs.columns:
         mixed = mixed.withColumn(n_chars, F.char_length(text).cast(docs.schema[n_chars].dataType))
-    return mixed.select(*docs.columns)
+    return mixed
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,12 @@ Templates give every kind of text its own path of tags from the root. Article
 paragraphs share a path that carries much text with much punctuation per
 element; menus, notices and adverts have paths with little of either. Per
 page, text and punctuation are added up by path, smoothed over the paths that
-stand next to each other, fused into one ratio and thresholded. The element
-that holds nearly all of the text so chosen is the article, and its blocks
-come out in page order.
+stand next to each other, fused into one ratio and thresholded.
+
+What elements are called is evidence, not a verdict. A name such as "comments"
+lowers the ratio of what is inside, unless the element holds most of the page
+and its articles: then it is a wrapper. Headings and short paragraphs have a
+low ratio, too; they stay where most of the text around them does.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from __future__ import annotations
 import html as entities
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,87 +33,130 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 PUNCTUATION = ".,;:!?。，、"
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong strike sub sup time tt u var wbr".split())
-CONTAINERS = set("body article main section div td".split())
+CONTAINERS = set("body article main section div".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+TEXT_TAGS = HEADINGS | set("p li dt dd td th caption figcaption blockquote pre".split())
 #: An opening tag of the key ends the nearest open element of the values.
-CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-NEVER_ARTICLE = set("head title nav footer aside form button select menu dialog".split())
-ASIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|sidebar|side|footer|comments?|replies|disqus|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|breadcrumbs?|masthead|site-header|login|search)(?=$|[\s_-])", re.I)
+CLOSES = {"li": ["li"], "dt": ["dt", "dd"], "dd": ["dt", "dd"], "tr": ["tr", "td", "th"], "td": ["td", "th"], "th": ["td", "th"], "option": ["option"]}
+UNSEEN = set("head title select".split())
+BESIDE = set("nav footer aside form button menu dialog".split())
+NAMED_BESIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|nav\w*|menu|sidebar|footer|comments?|replies|disqus|cookies?|consent|popup|modal|newsletter|subscribe|social|breadcrumbs?|masthead|site-header)(?=$|[\s_-])", re.I)
+NAMED_DOUBTFUL = re.compile(r"(?:^|[\s_-])(?:promo\w*|banner|side|notice|alert|share|sharing|related|login|search)(?=$|[\s_-])", re.I)
+#: What an element's tag or name does to the ratio of the text inside.
+ARTICLE, BESIDE_ARTICLE, DOUBTFUL = 3.0, 0.1, 0.6
 SPREAD = np.array([0.1, 0.8, 0.1])
 SHARE_OF_MEAN = 0.5
-HELD = 0.9
-
-
-class Block(NamedTuple):
-    path: tuple[str, ...]
-    elements: tuple[int, ...]
-    text: str
-
-
-def blocks(page: str) -> Iterator[Block]:
-    """Text blocks outside of menus, forms and the like, in page order, with tags and numbers of their elements."""
-    tags, numbers, barred = [], [], []
-    parts: list[str] = []
-    at = made = 0
-
-    def finished() -> Iterator[Block]:
+MOST = 0.5
+
+
+class Page:
+    """The elements of a page in page order, and its blocks of text. Element 0 is the page."""
+
+    def __init__(self, page: str):
+        self.parent, self.tag, self.weight, self.in_article = [0], [""], [1.0], [False]
+        self.owner: list[int] = []
+        self.text: list[str] = []
+        self._open, self._at = [0], {"": [0]}  # open elements, and where among them each tag stands
+        parts: list[str] = []
+        at = 0
+        for found in MARKUP.finditer(page):
+            parts.append(page[at : found.start()])
+            at = found.end()
+            tag = (found[3] or "").lower()
+            if not tag or tag in INLINE:
+                continue
+            if tag in VOID:
+                parts.append(" ")
+                continue
+            self._finish(parts)
+            if found[2]:
+                self._close([tag])
+            else:
+                self._close(["head", "p"] if tag in ("article", "body") else CLOSES.get(tag, ["p"]), outermost=tag in ("article", "body"))
+                self._add(tag, found[4] or "")
+        parts.append(page[at:])
+        self._finish(parts)
+
+    def _finish(self, parts: list[str]) -> None:
         text = " ".join(entities.unescape("".join(parts)).split())
         parts.clear()
-        if text and not any(barred):
-            yield Block(tuple(tags), tuple(numbers), text)
-
-    for found in MARKUP.finditer(page):
-        parts.append(page[at : found.start()])
-        at = found.end()
-        tag, closing = (found[3] or "").lower(), bool(found[2])
-        if not tag or tag in INLINE:
-            continue
-        if tag in VOID:
-            parts.append(" ")
-            continue
-        yield from finished()
-        if closing:
-            keep = max((i for i, t in enumerate(tags) if t == tag), default=len(tags))
-        else:
-            keep = max((i for i, t in enumerate(tags) if t in CLOSES.get(tag, {"p"})), default=len(tags))
-            if tag == "article" or tag == "body":  # these end whatever was left open
-                keep = min([keep, *(i for i, t in enumerate(tags) if t in ("head", "p"))])
-        del tags[keep:], numbers[keep:], barred[keep:]
-        if not closing:
-            made += 1
-            names = " ".join(filter(None, (x for m in NAMES.findall(found[4] or "") for x in m)))
-            tags.append(tag)
-            numbers.append(made)
-            in_article = "article" in tags[:-1]
-            barred.append(tag in NEVER_ARTICLE or (tag == "header" and not in_article) or (tag not in ("html", "body", "article", "main") and bool(ASIDE.search(names))))
-    parts.append(page[at:])
-    yield from finished()
+        if text:
+            self.owner.append(self._open[-1])
+            self.text.append(text)
+
+    def _close(self, tags: list[str], outermost: bool = False) -> None:
+        places = [self._at[t][0 if outermost else -1] for t in tags if self._at.get(t)]
+        if places:
+            place = min(places) if outermost else max(places)
+            for element in self._open[place:]:
+                self._at[self.tag[element]].pop()
+            del self._open[place:]
+
+    def _add(self, tag: str, attributes: str) -> None:
+        parent, element = self._open[-1], len(self.tag)
+        names = " ".join(x for m in NAMES.findall(attributes) for x in m if x)
+        weight = 1.0
+        if tag in UNSEEN:
+            weight = 0.0
+        elif tag in BESIDE or (tag == "header" and not self.in_article[parent]) or NAMED_BESIDE.search(names):
+            weight = BESIDE_ARTICLE
+        elif tag == "article" and not self.in_article[parent]:
+            weight = ARTICLE
+        elif NAMED_DOUBTFUL.search(names):
+            weight = DOUBTFUL
+        self.parent.append(parent)
+        self.tag.append(tag)
+        self.weight.append(weight)
+        self.in_article.append(tag == "article" or self.in_article[parent])
+        self._at.setdefault(tag, []).append(len(self._open))
+        self._open.append(element)
 
 
 def main_text(page: str | None) -> str:
     """The article of an HTML page, one line per block; empty if there is none."""
-    found = list(blocks(page or ""))
-    if not found:
+    tree = Page(page or "")
+    sizes = np.array([len(x) for x in tree.text])
+    within = np.bincount(tree.owner, sizes, len(tree.tag)) if len(sizes) else np.zeros(1)
+    articles = [int(tag in ("article", "main")) for tag in tree.tag]
+    for element in range(len(tree.tag) - 1, 0, -1):
+        articles[tree.parent[element]] += articles[element]
+        if tree.weight[element]:
+            within[tree.parent[element]] += within[element]
+    path, weight, holder = [0], [1.0], [0]
+    paths: dict[tuple, int] = {}
+    for element in range(1, len(tree.tag)):
+        parent, own = tree.parent[element], tree.weight[element]
+        if 0 < own < 1 and within[element] >= MOST * within[0] and articles[element] == articles[0]:
+            own = 1.0  # a wrapper
+        path.append(paths.setdefault((path[parent], tree.tag[element], own), len(paths) + 1))
+        weight.append(weight[parent] * own)
+        holder.append(element if tree.tag[element] in CONTAINERS else holder[parent])
+    seen = [i for i, element in enumerate(tree.owner) if weight[element]]
+    if not seen:
         return ""
-    paths = {path: i for i, path in enumerate(dict.fromkeys(b.path for b in found))}
-    of = np.array([paths[b.path] for b in found])
-    chars = np.bincount(of, [len(b.text) for b in found])
-    marks = np.bincount(of, [sum(map(b.text.count, PUNCTUATION)) for b in found])
-    count = np.bincount(of)
+    owner, size = np.array(tree.owner)[seen], sizes[seen]
+    texts = [tree.text[i] for i in seen]
+    kinds = {p: i for i, p in enumerate(dict.fromkeys(path[e] for e in owner))}
+    kind = np.array([kinds[path[e]] for e in owner])
+    count, chars = np.bincount(kind), np.bincount(kind, size)
+    marks = np.bincount(kind, [sum(map(x.count, PUNCTUATION)) for x in texts])
     smooth = lambda ratio: np.convolve(np.pad(ratio, 1, mode="edge"), SPREAD, mode="valid")
-    ratio = np.sqrt(smooth(chars / count) * smooth((marks + 0.1) / count))
-    content = ratio[of] >= SHARE_OF_MEAN * np.average(ratio, weights=chars)
-    held: dict[int, int] = {}
-    for block, chosen in zip(found, content, strict=True):
-        for tag, element in zip(block.path, block.elements, strict=True) if chosen else ():
-            if tag in CONTAINERS:
-                held[element] = held.get(element, 0) + len(block.text)
-    total = sum(len(b.text) for b, chosen in zip(found, content, strict=True) if chosen)
-    article = max((e for e, n in held.items() if n >= HELD * total), default=None)  # inner elements have higher numbers
-    if article is None:
-        return "\n".join(b.text for b, chosen in zip(found, content, strict=True) if chosen)
-    path, elements = next((b.path, b.elements) for b in found if article in b.elements)
-    outer = [e for t, e in zip(path, elements, strict=True) if t == "article" and e < article]
-    return "\n".join(b.text for b in found if min(outer, default=article) in b.elements)
+    weights = np.array(weight)[owner]
+    ratio = np.sqrt(smooth(chars / count) * smooth((marks + 0.1) / count))[kind] * weights
+    content = ratio >= SHARE_OF_MEAN * np.average(ratio, weights=size * weights)
+
+    around = np.array(holder)[owner]
+    total = np.bincount(around, size, len(tree.tag))
+    chosen = np.bincount(around, size * content, len(tree.tag))
+
+    def belongs(element: int, near: int) -> bool:
+        """Whether a block that is not content by itself stands among text that is."""
+        tag = tree.tag[element]
+        if tag in HEADINGS and not chosen[near]:  # in a box of its own
+            near = holder[tree.parent[near]]
+        return tag in TEXT_TAGS and weight[element] >= 1 and chosen[near] >= MOST * total[near] > 0
+
+    return "\n".join(x for x, good, e, near in zip(texts, content, owner, around, strict=True) if good or belongs(e, near))
 
 
 def extracted_pages(pages: DataFrame, html: str = "html") -> DataFrame:

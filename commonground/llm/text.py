@@ -6,6 +6,8 @@ vertical tab, form feed, carriage return). A null text has no words.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,16 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def packed(df: DataFrame) -> DataFrame:
+    """``df`` as one column ``row``, so that columns added for a while can't clash with its own."""
+    return df.select(F.struct("*").alias("row"))
+
+
+def unpacked(columns: Sequence[str], replaced: dict[str, Column] | None = None) -> list[Column]:
+    """The columns of the packed rows, with some of them replaced."""
+    return [(replaced or {}).get(c, F.col("row")[c]).alias(c) for c in columns]
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, so that later steps neither recompute nor lose it."""
     checkpoint_root(df.sparkSession)

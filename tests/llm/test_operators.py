@@ -251,6 +251,38 @@ def test_page_text_is_the_article(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+PROSE = "A paragraph of the article, long enough to tell, with commas and all. It goes on for a while; then it ends."
+ARTICLE = f"<h1>Head</h1><p>{PROSE}</p><p>{PROSE} Twice.</p>"
+TEXT = ["Head", PROSE, f"{PROSE} Twice."]
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        (f'<div class="layout has-sidebar"><nav>Home</nav><article>{ARTICLE}</article></div>', TEXT),
+        (f'<form id="main-form"><div>{ARTICLE}</div></form>', TEXT),
+        (f'<article>{ARTICLE}<section id="related-work"><h2>Related work</h2><p>{PROSE}</p></section></article>', [*TEXT, "Related work", PROSE]),
+        (f'<div class="lead"><p>{PROSE}</p></div><div class="text">{ARTICLE}</div><div>Menu</div>', [PROSE, *TEXT]),
+        (f"<article>{ARTICLE}<div>Buy two now</div><p>Short end.</p></article>", [*TEXT, "Short end."]),
+        (f'<article>{ARTICLE}</article><section id="comments"><article><p>{PROSE}</p></article></section>', TEXT),
+        (f'<article><h1>Only this</h1></article><footer><p>{PROSE}</p></footer>', ["Only this"]),
+        ("<div>" * 30_000 + f"<p>{PROSE}</p>" + "<b></i></p>" * 30_000, [PROSE]),
+    ],
+    ids=["wrapper", "form", "section", "lead", "advert", "comments", "footer", "nesting"],
+)
+def test_path_ratios_choose_the_text(page, expected):
+    assert pages.main_text(page).split("\n") == expected
+
+
+def test_stages_keep_rows_with_clashing_columns_and_no_id(spark):
+    names = ["_id", "row", "_mean", "_most", "_drop", "taken", "copy", "size", "text_hash"]
+    rows = [(i, f"{i} some words that nobody else has {i}", "s", *names) for i in (1, 2)] + [(None, f"no id {k} but words", "s", *names) for k in "ab"] + [(1, "same id, other text", "s", *names)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, " + ", ".join(f"{c} string" for c in names))
+    labels = spark.createDataFrame([(1, 0), (2, 0)], "doc_id bigint, toxic int")
+    stages = [toxicity.without_toxic(docs, labels), lines.drop_repeated_lines(docs).select(*docs.columns), near.one_of_each(docs), mixing.mixed_documents(docs, weights=(1,), block_words=1)]
+    assert [sorted(map(tuple, x.collect()), key=repr) for x in stages] == [sorted(rows, key=repr)] * len(stages)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
