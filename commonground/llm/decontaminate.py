@@ -24,6 +24,7 @@ from commonground.sources.tables import table_path
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
 TEXT_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # runs of lower-case letters, digits and characters beyond ASCII
+LONGS_PER_SHINGLE = 16
 MAX_LONGS = 2**20  # of the bit table, 8 MB; a larger benchmark fills it more, and more is joined
 
 
@@ -62,11 +63,11 @@ def place_in_table(h: Column, longs: int | Column) -> tuple[Column, Column]:
 
 
 def bit_table(windows: DataFrame) -> Column:
-    """A literal array of longs whose bits mark the shingles of ``windows``: one long for each, up to a limit."""
+    """A literal array of longs whose bits mark the shingles of ``windows``, in 16 longs for each, up to a limit."""
     hashes = F.transform(F.split("shingle", " "), lambda w: F.xxhash64(w))
     by_size = [F.when(F.col("size") == n, shingle_hash(hashes, F.lit(0), n)) for n in range(1, SHINGLE_WORDS + 1)]
     known = windows.select("size", F.explode("shingles").alias("shingle")).distinct().select(F.coalesce(*by_size).alias("h"))
-    longs = min(MAX_LONGS, max(1, known.count()))
+    longs = min(MAX_LONGS, max(1, LONGS_PER_SHINGLE * known.count()))
     long, bit = place_in_table(F.col("h"), longs)
     filled = dict(map(tuple, known.groupBy(long).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))).collect()))
     return F.split(F.lit(",".join(str(filled.get(i, 0)) for i in range(longs))), ",").cast("array<bigint>")
