@@ -29,7 +29,9 @@ SIMILARITY = 0.8
 RECALL = 0.999
 HASHES = 100
 BLOCK = 1024
-COLUMNS = 8192
+BLOCK_WORDS = 400_000  # long texts make smaller blocks
+COLUMNS = 2048
+ROWS = 256
 SEED = 29
 
 
@@ -96,21 +98,33 @@ def band_hashes(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     return docs.mapInArrow(sign, f"{kept}, bands array<bigint>")
 
 
-def shared_ngrams(sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
-    """Size of the intersection for each pair of rows of ``sets``."""
-    if len(pairs) < 4 * len(sets):
-        return np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in pairs], np.int64)
-    owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+def linked_pairs(sets: list[np.ndarray], wanted: np.ndarray, similarity: float) -> np.ndarray:
+    """The pairs of ``sets``, by row and column of ``wanted``, that are marked there and similar enough.
+
+    Many pairs are counted together, as products of slices of the matrix that
+    says which set holds which n-gram, so memory follows the number of pairs at one byte each, and a few more for a while.
+    """
+    sizes = np.array(list(map(len, sets)))
+    pairs = np.argwhere(wanted) if np.count_nonzero(wanted) < 4 * len(sets) else None
+    if pairs is not None:
+        common = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in pairs], np.int64)
+        return pairs[common * (1 + similarity) >= similarity * sizes[pairs].sum(1) - 1e-9]
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
     _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     column = np.where(uses > 1, np.cumsum(uses > 1) - 1, -1)[column]
     order = np.argsort(column, kind="stable")
-    total = np.zeros((len(sets), len(sets)), np.float32)
+    column, owner = column[order], owner[order]
+    common = np.zeros(wanted.shape, np.float32)
     for low in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
-        part = order[np.searchsorted(column, low, sorter=order) : np.searchsorted(column, low + COLUMNS, sorter=order)]
+        part = slice(*np.searchsorted(column, [low, low + COLUMNS]))
         held = np.zeros((len(sets), COLUMNS), np.float32)
         held[owner[part], column[part] - low] = 1
-        total += held @ held.T
-    return total[pairs[:, 0], pairs[:, 1]].astype(np.int64)
+        for row in range(0, len(sets), ROWS):
+            common[row : row + ROWS] += held[row : row + ROWS] @ held.T
+    for row in range(0, len(sets), ROWS):
+        part = slice(row, row + ROWS)
+        wanted[part] &= common[part] * (1 + similarity) >= similarity * (sizes[part, None] + sizes) - 1e-9
+    return np.argwhere(wanted)
 
 
 def verified(members: list[dict], band: int, within: bool, similarity: float) -> Iterator[tuple[int, int, int]]:
@@ -126,18 +140,11 @@ def verified(members: list[dict], band: int, within: bool, similarity: float) ->
     bands = np.array([m["bands"] for m in members])
     side = np.array([m["block"] for m in members])
     sizes = np.array(list(map(len, sets)))
-    found = []
+    wanted = np.zeros((len(members), len(members)), bool)
     for a in range(len(members) - 1):
-        b = np.arange(a + 1, len(members))
-        b = b if within else b[side[b] != side[a]]
-        b = b[(np.minimum(sizes[a], sizes[b]) >= similarity * np.maximum(sizes[a], sizes[b])) & ((bands[b] == bands[a]).argmax(axis=1) == band)]
-        found.append(np.column_stack([np.full(len(b), a), b]))
-    pairs = np.concatenate(found) if found else np.empty((0, 2), np.int64)
-    if not len(pairs):
-        return
-    common = shared_ngrams(sets, pairs)
-    union = sizes[pairs[:, 0]] + sizes[pairs[:, 1]] - common
-    pairs = pairs[common >= similarity * union - 1e-9]
+        alike = np.minimum(sizes[a], sizes[a + 1 :]) >= similarity * np.maximum(sizes[a], sizes[a + 1 :])
+        wanted[a, a + 1 :] = alike & ((bands[a + 1 :] == bands[a]).argmax(axis=1) == band) & (within | (side[a + 1 :] != side[a]))
+    pairs = linked_pairs(sets, wanted, similarity)
     copies = np.array([m["copies"] for m in members])
     links = np.zeros(len(members), np.int64)
     np.add.at(links, pairs[:, 0], copies[pairs[:, 1]])
@@ -167,12 +174,13 @@ def bucket_members(signed: DataFrame, block: int) -> DataFrame:
     Buckets of one document are left out, and so are those with the same
     members as a bucket of an earlier band, where all of their pairs agree too.
     """
-    spread = stored(signed.select("doc_id", F.posexplode("bands").alias("band", "value")).select("doc_id", "band", F.xxhash64("band", "value").alias("bucket")))
+    spread = stored(signed.select("doc_id", "size", F.posexplode("bands").alias("band", "value")).select("doc_id", "size", "band", F.xxhash64("band", "value").alias("bucket")))
     buckets = spread.groupBy("band", "bucket").agg(
-        F.count(F.lit(1)).alias("members"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"), F.min("doc_id").alias("first_doc")
+        F.count(F.lit(1)).alias("members"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"), F.min("doc_id").alias("first_doc"), F.sum("size").alias("words")
     )
-    buckets = buckets.where(F.col("members") > 1).groupBy("members", "who", "first_doc").agg(F.min(F.struct("band", "bucket")).alias("b"))
-    buckets = stored(buckets.select("b.band", "b.bucket", F.ceil(F.col("members") / block).cast("int").alias("blocks")))
+    buckets = buckets.where(F.col("members") > 1).groupBy("members", "who", "first_doc", "words").agg(F.min(F.struct("band", "bucket")).alias("b"))
+    blocks = F.ceil(F.greatest(F.col("members") / block, F.least(F.col("members"), F.col("words") / BLOCK_WORDS)))
+    buckets = stored(buckets.select("b.band", "b.bucket", blocks.cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), "blocks").cast("int")
     met = spread.join(buckets, ["band", "bucket"]).withColumn("block", own)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -193,10 +201,10 @@ def similar_documents(
     hashed: Column = F.transform(words(F.col(text)), lambda w: F.xxhash64(w))
     texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     tokens = texts.select("doc_id", hashed.alias("tokens"))
-    named = tokens.select("doc_id", F.xxhash64("tokens").alias("k1"), F.xxhash64(F.lit("text"), "tokens").alias("k2"), "tokens")
+    named = tokens.select("doc_id", F.xxhash64("tokens").alias("k1"), F.xxhash64(F.lit("text"), "tokens").alias("k2"), F.size("tokens").alias("size"), "tokens")
     signed = stored(band_hashes(named.where(F.size("tokens") > 0), bands, rows).dropDuplicates(["doc_id"]))
     copies = stored(signed.groupBy("k1", "k2").agg(F.min("doc_id").alias("copy_of"), F.count(F.lit(1)).alias("copies")))
-    single = signed.join(copies, (F.col("doc_id") == F.col("copy_of")) & (signed["k1"] == copies["k1"]), "inner").select("doc_id", "bands", "copies")
+    single = signed.join(copies, (F.col("doc_id") == F.col("copy_of")) & (signed["k1"] == copies["k1"]), "inner").select("doc_id", "size", "bands", "copies")
     single = stored(single)
 
     meetings = stored(bucket_members(single, block))
