@@ -17,14 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from commonground.llm.text import ascii_lower, let, read_documents
+from commonground.llm.text import ascii_lower, bit_table, let, marked, read_documents
 from commonground.session import run_folder
 from commonground.sources.tables import table_path
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
 TEXT_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # runs of lower-case letters, digits and characters beyond ASCII
-LONGS_PER_SHINGLE = 16
+BITS_PER_SHINGLE = 1024
 MAX_LONGS = 2**20  # of the bit table, 8 MB; a larger benchmark fills it more, and more is joined
 
 
@@ -57,31 +57,17 @@ def shingle_hash(hashes: Column, at: Column, size: int) -> Column:
     return F.xxhash64(*(F.get(hashes, at + k) for k in range(size)))
 
 
-def place_in_table(h: Column, longs: int | Column) -> tuple[Column, Column]:
-    """Which long of a bit table stands for ``h``, and which of its bits."""
-    return F.pmod(F.shiftright(h, 6), F.lit(longs)).cast("int"), F.pmod(h, F.lit(64)).cast("int")
-
-
-def bit_table(windows: DataFrame) -> Column:
-    """A literal array of longs whose bits mark the shingles of ``windows``, in 16 longs for each, up to a limit."""
+def shingle_hashes(windows: DataFrame) -> DataFrame:
+    """``h``, the hash of every distinct shingle of ``windows``."""
     hashes = F.transform(F.split("shingle", " "), lambda w: F.xxhash64(w))
     by_size = [F.when(F.col("size") == n, shingle_hash(hashes, F.lit(0), n)) for n in range(1, SHINGLE_WORDS + 1)]
-    known = windows.select("size", F.explode("shingles").alias("shingle")).distinct().select(F.coalesce(*by_size).alias("h"))
-    longs = min(MAX_LONGS, max(1, LONGS_PER_SHINGLE * known.count()))
-    long, bit = place_in_table(F.col("h"), longs)
-    filled = dict(map(tuple, known.groupBy(long).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))).collect()))
-    return F.split(F.lit(",".join(str(filled.get(i, 0)) for i in range(longs))), ",").cast("array<bigint>")
+    return windows.select("size", F.explode("shingles").alias("shingle")).distinct().select(F.coalesce(*by_size).alias("h"))
 
 
 def places_of_shingles(tokens: Column, hashes: Column, table: Column, size: int) -> Column:
     """Where ``tokens`` has a shingle of ``size`` words that the bit table marks, with its text."""
-
-    def marked(h: Column) -> Column:
-        long, bit = place_in_table(h, F.size(table))
-        return F.getbit(F.get(table, long), bit) == 1
-
     starts = F.when(F.size(tokens) >= size, F.sequence(F.lit(0), F.size(tokens) - size)).otherwise(F.array().cast("array<int>"))
-    found = F.filter(starts, lambda at: let(shingle_hash(hashes, at, size), marked))
+    found = F.filter(starts, lambda at: let(shingle_hash(hashes, at, size), lambda h: marked(h, table)))
     return F.transform(found, lambda at: F.struct(at.alias("place"), shingle(tokens, at, size).alias("shingle")))
 
 
@@ -102,7 +88,7 @@ def benchmark_passages(
     item_windows(items, item_id, item_text, width).write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
     sizes = [r.size for r in windows.select("size").distinct().collect()]  # 1 to SHINGLE_WORDS
-    table = bit_table(windows)
+    table = bit_table(shingle_hashes(windows), BITS_PER_SHINGLE, MAX_LONGS)
     words = docs.select(F.col(doc_id).alias("doc_id"), text_words(F.col(text)).alias("w"))
     hashed = words.select("doc_id", "w", F.transform("w", lambda w: F.xxhash64(w)).alias("h"))
     places = F.concat(*(places_of_shingles(F.col("w"), F.col("h"), table, n) for n in sorted(sizes) or [SHINGLE_WORDS]))

@@ -50,6 +50,28 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def place_in_table(h: Column, longs: int | Column) -> tuple[Column, Column]:
+    """Which long of a bit table stands for the hash ``h``, and which of its bits."""
+    return F.pmod(F.shiftright(h, 6), F.lit(longs)).cast("int"), F.pmod(h, F.lit(64)).cast("int")
+
+
+def bit_table(hashes: DataFrame, bits: int, most: int) -> Column:
+    """A literal array of longs that marks the hashes ``h``, with about ``bits`` for each, but no more than ``most`` longs.
+
+    It sorts out rows before a join. A fuller table lets more of them through by chance, so it only ever saves work.
+    """
+    longs = min(most, max(1, bits * hashes.count() // 64))
+    long, bit = place_in_table(F.col("h"), longs)
+    filled = dict(map(tuple, hashes.groupBy(long).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))).collect()))
+    return F.split(F.lit(",".join(str(filled.get(i, 0)) for i in range(longs))), ",").cast("array<bigint>")
+
+
+def marked(h: Column, table: Column) -> Column:
+    """Whether the bit table has a mark for the hash ``h``."""
+    long, bit = place_in_table(h, F.size(table))
+    return F.getbit(F.get(table, long), bit) == 1
+
+
 def packed(df: DataFrame) -> DataFrame:
     """``df`` as one column ``row``, so that columns added for a while can't clash with its own."""
     return df.select(F.struct("*").alias("row"))

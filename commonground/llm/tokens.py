@@ -32,21 +32,31 @@ from commonground.llm.text import read_documents
 
 MODEL_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
-REMEMBERED_WORDS = 1_500_000  # about 300 MB in each Python worker
+REMEMBERED_BYTES = 150_000_000  # of each table of words in a Python worker
+REMEMBERED_LETTERS = 64
+ENTRY_BYTES = 180  # of a short word and its value, with what Python adds
 SPACE = "▁"  # how the vocabulary writes a space
 
 
 class Memory(dict):
-    """A dict that works out missing values, and starts over when it is full."""
+    """A dict that works out missing values, and starts over when it is full.
 
-    def __init__(self, work_out: Callable, limit: int = REMEMBERED_WORDS):
+    It is full at ``limit`` bytes, roughly. Long keys are not remembered: in a
+    language without spaces they are whole sentences, which hardly ever come again.
+    """
+
+    def __init__(self, work_out: Callable, limit: int = REMEMBERED_BYTES):
         super().__init__()
-        self.work_out, self.limit = work_out, limit
+        self.work_out, self.limit, self.held = work_out, limit, 0
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.work_out(key)
+        value = self.work_out(key)
+        if len(key) <= REMEMBERED_LETTERS:
+            if self.held >= self.limit:
+                self.clear()
+                self.held = 0
+            self[key] = value
+            self.held += ENTRY_BYTES + len(key) + (len(value) if isinstance(value, bytes) else 0)
         return value
 
 
@@ -162,7 +172,7 @@ def longest_prefix(steps: pd.Series, budget: pd.Series) -> pd.Series:
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token counts of the whole corpus; ``tokenizer_dir`` defaults to the TOKENIZER_DIR of the environment."""
+    """Token counts of the whole corpus and of every prefix; ``tokenizer_dir`` defaults to the TOKENIZER_DIR of the environment."""
     model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE)
     counted = prefix_token_steps(read_documents(spark, data_dir), model_file)
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "token_steps")
