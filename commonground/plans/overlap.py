@@ -236,7 +236,7 @@ def overlap_threshold_sweep(spark: SparkSession, data_dir: str, max_threshold: i
     an author adds k(k-1)/2 to the shared total while their activity is above t.
     """
     rows = read_comments(spark, data_dir)
-    members = P.memberships(rows)
+    members = checkpointed(P.memberships(rows))
     ids = O.community_ids(members)
     coded = members.join(ids, "subreddit").select("author", F.col("_cid").alias("_community"), "n")
     _, pairs = P.pairs_from_members(coded, threshold=0, community="_community", carry=["total_activity"])

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import numpy as np
 import pytest
 
+from commonground.operators import bundles
 from commonground.operators import graph as G
 from commonground.plans import graph
 from tests.conftest import duck_for, rows_of, sql_rows
@@ -91,3 +93,36 @@ def test_triangles_across_bitmap_spans(spark, monkeypatch):
                 for n in (a, b, c):
                     expected[n] += 1
     assert {r.community: r.triangles for r in G.triangles(_edges(spark, edges)).collect()} == expected
+
+
+def test_cores_match_repeated_peeling(spark):
+    draw = random.Random(8)
+    weights = {(a, b): draw.randint(1, 6) for a in range(40) for b in range(a + 1, 40) if draw.random() < 0.2}
+    edges = spark.createDataFrame([(f"{a:02}", f"{b:02}", w) for (a, b), w in weights.items()], "community_a string, community_b string, shared_authors bigint")
+    left, level, expected = {x for e in weights for x in e}, 0, {}
+    total = lambda x: sum(w for e, w in weights.items() if x in e and set(e) <= left)
+    totals = {x: total(x) for x in left}
+    while left:
+        loosest = min(left, key=total)
+        level = max(level, total(loosest))
+        expected[f"{loosest:02}"] = (level, totals[loosest])
+        left.discard(loosest)
+    assert {r.community: (r.core, r.shared_total) for r in G.cores(edges).collect()} == expected
+    assert G.cores(edges.limit(0)).count() == 0
+
+
+def test_bundles_match_all_sets(spark):
+    draw = random.Random(9)
+    belongs = {a: {c for c in "abcdefgh" if draw.random() < (0.9 if a % 7 == 0 else 0.4)} for a in range(150)}
+    members = spark.createDataFrame([(str(a), c) for a, cs in belongs.items() for c in cs], "author string, subreddit string")
+    authors = sum(map(bool, belongs.values()))
+    for least_authors, share in ((5, 0.005), (2, 0.2)):
+        expected = {}
+        for n in range(3, 9):
+            for chosen in itertools.combinations("abcdefgh", n):
+                count = sum(set(chosen) <= cs for cs in belongs.values())
+                if count >= least_authors and count >= share * authors:
+                    expected[chosen] = (n, count)
+        found = bundles.community_bundles(members, min_authors=least_authors, min_share=share).collect()
+        assert {tuple(r.communities): (r.n_communities, r.authors) for r in found} == expected
+    assert bundles.community_bundles(members.limit(0)).count() == 0
