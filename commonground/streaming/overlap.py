@@ -70,12 +70,21 @@ def _members_before(spark: SparkSession, root: str, batch_id: int, snapshots_bef
     return base.unionByName(deltas.where(F.col("batch") > newest).drop("batch"))
 
 
+def _summed(members: DataFrame) -> DataFrame:
+    """One row per author and community that has comments left."""
+    return members.groupBy("author", "subreddit").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
+
+
 def apply_batch(batch: DataFrame, batch_id: int, root: str, threshold: int = 3, compact_every: int = 20) -> None:
-    """Stores the size, membership and pair deltas of one micro-batch."""
+    """Stores the size, membership and pair deltas of one micro-batch.
+
+    ``batch`` has author, subreddit and ``n``, the number of comments that
+    they gain, or lose if it is negative.
+    """
     spark = batch.sparkSession
-    rows = batch.where(F.col("subreddit").isNotNull()).select("author", "subreddit")
-    write_batch(rows.groupBy("subreddit").agg(F.count(F.lit(1)).alias("n")), f"{root}/sizes", batch_id)
-    fresh = rows.where(F.col("author").isNotNull()).groupBy("author", "subreddit").agg(F.count(F.lit(1)).alias("n"))
+    rows = batch.where(F.col("subreddit").isNotNull()).select("author", "subreddit", "n")
+    write_batch(rows.groupBy("subreddit").agg(F.sum("n").alias("n")), f"{root}/sizes", batch_id)
+    fresh = rows.where(F.col("author").isNotNull()).groupBy("author", "subreddit").agg(F.sum("n").alias("n"))
     write_batch(fresh, f"{root}/members", batch_id)
     stored_fresh = read_batches(spark, f"{root}/members", MEMBER_SCHEMA).where(F.col("batch") == batch_id).drop("batch")
     prior = _members_before(spark, root, batch_id)
@@ -83,12 +92,8 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, threshold: int = 3,
     if prior is None:
         before = spark.createDataFrame([], MEMBER_SCHEMA)
     else:
-        before = (
-            prior.join(touched, "author", "left_semi")
-            .groupBy("author", "subreddit")
-            .agg(F.sum("n").alias("n"))
-        )
-    after = before.unionByName(stored_fresh).groupBy("author", "subreddit").agg(F.sum("n").alias("n"))
+        before = _summed(prior.join(touched, "author", "left_semi"))
+    after = _summed(before.unionByName(stored_fresh))
     delta = (
         _pairs(after, threshold, 1)
         .unionByName(_pairs(before, threshold, -1))
@@ -99,14 +104,13 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, threshold: int = 3,
     write_batch(delta, f"{root}/pairs", batch_id)
     if compact_every and (batch_id + 1) % compact_every == 0:
         everything = _members_before(spark, root, batch_id + 1, snapshots_before=batch_id)
-        snapshot = everything.groupBy("author", "subreddit").agg(F.sum("n").alias("n"))
-        replace_folder(spark, f"{root}/member_snapshots/snapshot={batch_id}", snapshot.write.mode("overwrite").parquet)
+        replace_folder(spark, f"{root}/member_snapshots/snapshot={batch_id}", _summed(everything).write.mode("overwrite").parquet)
 
 
 def start(comments: DataFrame, root: str, threshold: int = 3, trigger: dict | None = None, compact_every: int = 20):
     """Starts the incremental overlap over ``comments`` (a streaming DataFrame)."""
     writer = (
-        comments.select("author", "subreddit")
+        comments.select("author", "subreddit", F.lit(1).cast("bigint").alias("n"))
         .writeStream.option("checkpointLocation", f"{root}/checkpoint")
         .foreachBatch(lambda df, bid: apply_batch(df, bid, root, threshold, compact_every))
         .trigger(**(trigger or {"availableNow": True}))

@@ -85,6 +85,19 @@ def start(feed: DataFrame, root: str, compact_every: int = 20, trigger: dict | N
     return writer.start()
 
 
+def replaced_versions(spark: SparkSession, root: str, batch_id: int, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``columns`` of the comments that a stored feed batch names: as they were before it, and as they are after it.
+
+    An id that was unknown before is only in the second.
+    """
+    order = ["retrieved_on", "source", "update_seq"]
+    fresh = read_batches(spark, f"{root}/changes", SNAPSHOT_SCHEMA).where(F.col("batch") == batch_id).select("id", *order, *columns)
+    earlier = _state(spark, root, before=batch_id).select("id", *order, *columns)
+    named = fresh.select(F.col("id").alias("named")).distinct()
+    before = _latest(earlier.join(named, F.col("id").eqNullSafe(F.col("named")), "left_semi"))
+    return before.select(*columns), _latest(before.unionByName(fresh)).select(*columns)
+
+
 def current(spark: SparkSession, root: str) -> DataFrame:
     """The comment table after every committed feed batch."""
     return _latest(_state(spark, root)).select(*COMMENT_COLUMNS)

@@ -13,7 +13,7 @@ from commonground.plans import overlap as plan_overlap
 from commonground.plans import quality as plan_quality
 from commonground.schema import COMMENT_SCHEMA, LINE_SCHEMA, UPDATE_SCHEMA
 from commonground.sources.tables import read_comment_lines, read_comment_updates, read_comments
-from commonground.streaming import activity, common, ingest, overlap, upsert
+from commonground.streaming import activity, common, ingest, overlap, recrawls, sessions, upsert
 from tests.conftest import duck_for, rows_of, sql_rows
 
 
@@ -112,3 +112,50 @@ def test_upsert_ignores_redelivery(spark, sf01, tmp_dir):
     src = common.stream_table(spark, os.path.join(tmp_dir, "in"), UPDATE_SCHEMA, files_per_batch=1)
     common.run_to_end(upsert.start(src, root, compact_every=0))
     assert rows_of(upsert.current(spark, root)) == sql_rows(duck_for(sf01), plan_quality.COMMENT_UPSERT_SQL)
+
+
+def test_sessions_survive_replay_and_restart(spark, sf01, comment_files, tmp_dir):
+    root = os.path.join(tmp_dir, "state")
+    _two_phases(spark, comment_files, os.path.join(tmp_dir, "in"), COMMENT_SCHEMA, lambda s: sessions.start(s, root, factor=3), f"{root}/checkpoint")
+    assert rows_of(sessions.current(spark, root)) == sql_rows(duck_for(sf01), sessions.AUTHOR_SESSIONS_SQL)
+    assert len(common.read_runs(spark, f"{root}/parts", sessions.S.PART_SCHEMA).inputFiles()) < len(comment_files)
+
+
+def test_late_comment_joins_two_sessions(spark, tmp_dir):
+    day = 86400
+    columns = "author string, id string, created_utc bigint, subreddit string"
+    batches = [
+        [("ann", "a", day - 1700, "X"), ("ann", "b", day + 1700, "Y"), ("bob", "c", 0, None), (None, "d", 5, "X")],
+        [("ann", "b", day + 1700, "Y"), ("bob", "e", 1800, "X"), ("bob", None, 3599, "Z")],
+        [("ann", "f", day, "X")],
+    ]
+    seen = []
+    for i, rows in enumerate(batches):
+        sessions.apply_batch(spark.createDataFrame(rows, columns), i, tmp_dir, factor=2)
+        seen.append(sorted(tuple(r) for r in sessions.current(spark, tmp_dir).collect()))
+    bob = [("bob", 0, 0, 1, 0), ("bob", 1800, 3599, 1, 2)]
+    apart = [("ann", day - 1700, day - 1700, 1, 1), ("ann", day + 1700, day + 1700, 1, 1)]
+    assert seen == [apart + bob[:1], apart + bob, [("ann", day - 1700, day + 1700, 3, 2), *bob]]
+
+
+def test_overlap_under_recrawls_survives_replay_and_restart(spark, sf01, tmp_dir):
+    files = _split(read_comment_updates(spark, sf01), "update_seq", os.path.join(tmp_dir, "feed"), 6)
+    root = os.path.join(tmp_dir, "state")
+    recrawls.init_tables(spark, read_comments(spark, sf01), root)
+    _two_phases(spark, files, os.path.join(tmp_dir, "in"), UPDATE_SCHEMA, lambda s: recrawls.start(s, root, compact_every=3), f"{root}/checkpoint")
+    assert rows_of(recrawls.current_overlap(spark, root)) == sql_rows(duck_for(sf01), recrawls.OVERLAP_UNDER_RECRAWLS_SQL)
+    assert rows_of(recrawls.current_comments(spark, root)) == sql_rows(duck_for(sf01), plan_quality.COMMENT_UPSERT_SQL)
+
+
+def test_pairs_vanish_when_an_author_is_deleted(spark, sf01, tmp_dir):
+    """Four comments of one author in two communities; the feed then shows one of them without its author."""
+    sample = read_comments(spark, sf01).limit(4)
+    order = F.monotonically_increasing_id()
+    own = sample.coalesce(1).withColumns({"id": order.cast("string"), "author": F.lit("ann"), "subreddit": F.when(order < 2, "A").otherwise("B"), "retrieved_on": F.lit(10).cast("bigint")})
+    own.write.parquet(f"{tmp_dir}/own")
+    own = spark.read.schema(COMMENT_SCHEMA).parquet(f"{tmp_dir}/own")
+    recrawls.init_tables(spark, own, f"{tmp_dir}/state")
+    assert [tuple(r) for r in recrawls.current_overlap(spark, f"{tmp_dir}/state").collect()] == [("A", "B", 1, 2, 2)]
+    feed = own.where("id = '0'").withColumns({"author": F.lit("[deleted]"), "retrieved_on": F.lit(20).cast("bigint"), "update_seq": F.lit(1).cast("bigint")})
+    recrawls.apply_batch(feed, 0, f"{tmp_dir}/state")
+    assert recrawls.current_overlap(spark, f"{tmp_dir}/state").count() == 0
