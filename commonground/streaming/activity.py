@@ -4,9 +4,8 @@ Each micro-batch counts its own rows per (community, day, author) and stores
 the counts under its batch id; the current answer is their sum. No streaming
 state is kept, so memory does not grow with the archive, and a row posted
 weeks earlier adds to its own day whenever it arrives. A replayed batch
-overwrites its earlier counts. Every ``compact_every`` batches the sums so far
-are written as a snapshot, so the current answer reads one snapshot plus the
-batches after it.
+overwrites its earlier counts. Every ``compact_every`` batches their counts are
+merged, and so are merged ones in turn, so there are never many to read.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from commonground.functions.columns import day_of
 from commonground.schema import COMMENT_SCHEMA
 from commonground.session import run_folder
 from commonground.sources.tables import table_path
-from commonground.streaming.common import path_exists, read_batches, run_to_end, stream_table, write_batch
+from commonground.streaming.common import read_runs, run_to_end, stream_table, write_run
 
 KEY_SCHEMA = T.StructType(
     [
@@ -31,19 +30,7 @@ KEY_SCHEMA = T.StructType(
 )
 
 
-def _key_counts(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """Rows per (community, day, author) from the newest snapshot and the batches after it.
-
-    ``before`` limits both to smaller batch ids. A snapshot carries the id of
-    the last batch in it.
-    """
-    counts = read_batches(spark, f"{root}/keys", KEY_SCHEMA, before=before)
-    if counts is None:
-        return None
-    if path_exists(spark, f"{root}/key_snapshots"):
-        snapshots = read_batches(spark, f"{root}/key_snapshots", KEY_SCHEMA, before=before)
-        newest = snapshots.agg(F.max("batch")).scalar()
-        counts = counts.where(F.col("batch") > F.coalesce(newest, F.lit(-1))).unionByName(snapshots.where(F.col("batch") == newest))
+def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("subreddit", "day", "author").agg(F.sum("n").alias("n"))
 
 
@@ -52,13 +39,8 @@ def start(comments: DataFrame, root: str, trigger: dict | None = None, compact_e
     rows = comments.where(F.col("subreddit").isNotNull()).select("subreddit", day_of("created_utc").alias("day"), "author")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(batch.groupBy("subreddit", "day", "author").agg(F.count(F.lit(1)).alias("n")), f"{root}/keys", batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            own = spark.read.schema(KEY_SCHEMA).parquet(f"{root}/keys/batch={batch_id}")
-            earlier = _key_counts(spark, root, before=batch_id)
-            every = own if earlier is None else earlier.unionByName(own).groupBy("subreddit", "day", "author").agg(F.sum("n").alias("n"))
-            write_batch(every, f"{root}/key_snapshots", batch_id)
+        counts = batch.groupBy("subreddit", "day", "author").agg(F.count(F.lit(1)).alias("n"))
+        write_run(counts, f"{root}/keys", batch_id, _summed, compact_every)
 
     writer = rows.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(store).trigger(**(trigger or {"availableNow": True}))
     return writer.start()
@@ -66,9 +48,7 @@ def start(comments: DataFrame, root: str, trigger: dict | None = None, compact_e
 
 def current(spark: SparkSession, root: str) -> DataFrame:
     """The activity table as of the last committed micro-batch."""
-    last = _key_counts(spark, root)
-    if last is None:
-        return spark.createDataFrame([], "subreddit string, day date, comments bigint, authors bigint")
+    last = _summed(read_runs(spark, f"{root}/keys", KEY_SCHEMA))
     return last.groupBy("subreddit", "day").agg(
         F.sum("n").cast("bigint").alias("comments"), F.count("author").alias("authors")
     )

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from commonground.sources.folders import replace_folder
+from commonground.sources.folders import MARKER, replace_folder
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -35,22 +34,6 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType, files_per
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Stores one micro-batch's rows under ``root/batch=<id>``, replacing an earlier attempt."""
-    replace_folder(df.sparkSession, f"{root}/batch={batch_id}", df.write.mode("overwrite").parquet)
-
-
-def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
-    """Rows of all stored batches (those with id < ``before`` when given), or None if none exist."""
-    if not path_exists(spark, root):
-        return None
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType(), True)])
-    df = spark.read.schema(full).parquet(root)
-    if before is not None:
-        df = df.where(F.col("batch") < before)
-    return df
-
-
 def write_run(df: DataFrame, root: str, batch_id: int, merge: Callable[[DataFrame], DataFrame], factor: int = 20) -> None:
     """Stores a micro-batch's rows as a run, and merges every ``factor`` runs of one length into one of the next.
 
@@ -66,6 +49,11 @@ def write_run(df: DataFrame, root: str, batch_id: int, merge: Callable[[DataFram
         replace_folder(df.sparkSession, f"{root}/{length}/{batch_id}", merged.select(*df.columns).write.mode("overwrite").parquet)
 
 
+def read_run(spark: SparkSession, root: str, schema: T.StructType | str, batch_id: int) -> DataFrame:
+    """The rows that one micro-batch stored."""
+    return spark.read.schema(schema).parquet(f"{root}/1/{batch_id}")
+
+
 def read_runs(spark: SparkSession, root: str, schema: T.StructType | str, batches: int | None = None) -> DataFrame:
     """Rows of the first ``batches`` micro-batches (default: all), from the fewest runs that hold them."""
     names = lambda path: sorted(int(s.getPath().getName()) for s in _listed(spark, path) if s.getPath().getName().isdigit())
@@ -74,7 +62,7 @@ def read_runs(spark: SparkSession, root: str, schema: T.StructType | str, batche
         batches = max(names(f"{root}/1"), default=-1) + 1 if lengths else 0
     found, end = [], 0
     for length in reversed(lengths):
-        while end + length <= batches and path_exists(spark, f"{root}/{length}/{end + length - 1}/_SUCCESS"):
+        while end + length <= batches and path_exists(spark, f"{root}/{length}/{end + length - 1}/{MARKER}"):
             end += length
             found.append(f"{root}/{length}/{end - 1}")
     if end < batches:

@@ -1,34 +1,33 @@
 """Keeping the community overlap current as comments stream in.
 
-Each micro-batch stores three deltas under its batch id:
-
-* ``sizes``: comments per community in the batch;
-* ``members``: comments per (author, community) in the batch;
-* ``pairs``: the change in shared active authors per pair.
-
-For the pair delta, only authors present in the batch can change. Their
-memberships before the batch (the newest membership snapshot plus the
-batches after it) and after it are both
-expanded with the blocked pair generator, and the delta is new minus old per
-pair; an author who becomes active adds every pair of their communities at
-once. The current overlap is the sum of all deltas. Replaying a batch
-recomputes the same deltas from the batches before it and overwrites them.
-Every ``compact_every`` batches the membership deltas are folded into a new
-snapshot, so a micro-batch reads at most that many delta folders.
+Each micro-batch stores what it changed, under its batch id:
+
+* ``sizes``: comments per community;
+* ``members``: comments per (author, community);
+* ``pairs``: shared active authors per pair.
+
+Only authors present in the batch can change pairs, and most do not: they were
+active before and write where they wrote before. An author who becomes active
+adds every pair of their communities, built in blocks. One who was active adds
+the pairs of a new community with the known ones. What is lost is counted the
+same way, with the other sign.
+
+The current overlap is the sum of all changes. They are kept as runs that are
+merged now and then, so there are never many to read. Replaying a batch
+recomputes its changes from the batches before it and overwrites them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commonground.operators import pairs as P
 from commonground.schema import COMMENT_SCHEMA
-from commonground.session import run_folder
-from commonground.sources.folders import replace_folder
+from commonground.session import checkpointed, run_folder
 from commonground.sources.tables import table_path
-from commonground.streaming.common import path_exists, read_batches, run_to_end, stream_table, write_batch
+from commonground.streaming.common import read_run, read_runs, run_to_end, stream_table, write_run
 
 SIZE_SCHEMA = T.StructType([T.StructField("subreddit", T.StringType()), T.StructField("n", T.LongType())])
 MEMBER_SCHEMA = T.StructType(
@@ -43,68 +42,48 @@ PAIR_SCHEMA = T.StructType(
 )
 
 
-def _pairs(members: DataFrame, threshold: int, sign: int) -> DataFrame:
-    _, pairs = P.pairs_from_members(members, threshold)
-    return pairs.select("community_a", "community_b", F.lit(sign).cast("bigint").alias("delta"))
+def _summed(changes: DataFrame) -> DataFrame:
+    """Adds up changes to the same thing; those that cancel out are dropped."""
+    *keys, value = changes.columns
+    return changes.groupBy(*keys).agg(F.sum(value).alias(value)).where(F.col(value) != 0)
 
 
-def _members_before(spark: SparkSession, root: str, batch_id: int, snapshots_before: int | None = None) -> DataFrame | None:
-    """Memberships of all batches before ``batch_id`` (snapshot plus later deltas).
+def pair_changes(before: DataFrame, change: DataFrame, threshold: int) -> DataFrame:
+    """How ``change`` to the memberships ``before`` it alters the shared active authors of each pair."""
+    now = before.select("author", "subreddit", F.col("n").alias("old"), F.col("n").alias("new"))
+    more = change.select("author", "subreddit", F.lit(0).cast("bigint").alias("old"), F.col("n").alias("new"))
+    whole = Window.partitionBy("author")
+    members = now.unionByName(more).groupBy("author", "subreddit").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    members = checkpointed(members.withColumns({"was": F.sum("old").over(whole) > threshold, "is": F.sum("new").over(whole) > threshold}))
 
-    ``snapshots_before`` (default ``batch_id``) limits the snapshots read, so a
-    compaction never reads the snapshot it writes.
-    """
-    snapshots_before = batch_id if snapshots_before is None else snapshots_before
-    snaps_root = f"{root}/member_snapshots"
-    deltas = read_batches(spark, f"{root}/members", MEMBER_SCHEMA, before=batch_id)
-    newest = None
-    if path_exists(spark, snaps_root):
-        full = T.StructType(list(MEMBER_SCHEMA.fields) + [T.StructField("snapshot", T.LongType())])
-        snaps = spark.read.schema(full).parquet(snaps_root).where(F.col("snapshot") < snapshots_before)
-        newest = snaps.agg(F.max("snapshot")).scalar() if snaps.limit(1).count() else None
-    if newest is None:
-        return None if deltas is None else deltas.drop("batch")
-    base = spark.read.schema(full).parquet(snaps_root).where(F.col("snapshot") == newest).drop("snapshot")
-    if deltas is None:
-        return base
-    return base.unionByName(deltas.where(F.col("batch") > newest).drop("batch"))
-
-
-def _summed(members: DataFrame) -> DataFrame:
-    """One row per author and community that has comments left."""
-    return members.groupBy("author", "subreddit").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
+    def turned(active: str, other: str, n: str, sign: int) -> DataFrame:
+        rows = members.where(F.col(active) & ~F.col(other) & (F.col(n) > 0)).select("author", "subreddit", F.col(n).alias("n"))
+        _, pairs = P.pairs_from_members(rows, threshold)
+        return pairs.select("community_a", "community_b", F.lit(sign).cast("bigint").alias("delta"))
+
+    stayed = members.where("was AND is").select("author", "subreddit", (F.col("old") > 0).alias("had"), (F.col("new") > 0).alias("has"))
+    moved = stayed.where("had != has").select("author", F.col("subreddit").alias("moved"), F.col("has").alias("gained"))
+    # two communities that moved the same way meet twice and count once
+    counts = F.when(F.col("gained"), F.col("has") & (F.col("had") | (F.col("subreddit") > F.col("moved")))).otherwise(F.col("had") & (F.col("has") | (F.col("subreddit") > F.col("moved"))))
+    met = stayed.join(moved, "author").where((F.col("subreddit") != F.col("moved")) & counts)
+    met = met.select(F.least("subreddit", "moved").alias("community_a"), F.greatest("subreddit", "moved").alias("community_b"), F.when(F.col("gained"), 1).otherwise(-1).cast("bigint").alias("delta"))
+    return _summed(met.unionByName(turned("is", "was", "new", 1)).unionByName(turned("was", "is", "old", -1)))
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str, threshold: int = 3, compact_every: int = 20) -> None:
-    """Stores the size, membership and pair deltas of one micro-batch.
+    """Stores what one micro-batch changes in sizes, memberships and pairs.
 
     ``batch`` has author, subreddit and ``n``, the number of comments that
     they gain, or lose if it is negative.
     """
     spark = batch.sparkSession
     rows = batch.where(F.col("subreddit").isNotNull()).select("author", "subreddit", "n")
-    write_batch(rows.groupBy("subreddit").agg(F.sum("n").alias("n")), f"{root}/sizes", batch_id)
-    fresh = rows.where(F.col("author").isNotNull()).groupBy("author", "subreddit").agg(F.sum("n").alias("n"))
-    write_batch(fresh, f"{root}/members", batch_id)
-    stored_fresh = read_batches(spark, f"{root}/members", MEMBER_SCHEMA).where(F.col("batch") == batch_id).drop("batch")
-    prior = _members_before(spark, root, batch_id)
-    touched = stored_fresh.select("author").distinct()
-    if prior is None:
-        before = spark.createDataFrame([], MEMBER_SCHEMA)
-    else:
-        before = _summed(prior.join(touched, "author", "left_semi"))
-    after = _summed(before.unionByName(stored_fresh))
-    delta = (
-        _pairs(after, threshold, 1)
-        .unionByName(_pairs(before, threshold, -1))
-        .groupBy("community_a", "community_b")
-        .agg(F.sum("delta").alias("delta"))
-        .where(F.col("delta") != 0)
-    )
-    write_batch(delta, f"{root}/pairs", batch_id)
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        everything = _members_before(spark, root, batch_id + 1, snapshots_before=batch_id)
-        replace_folder(spark, f"{root}/member_snapshots/snapshot={batch_id}", _summed(everything).write.mode("overwrite").parquet)
+    write_run(_summed(rows.select("subreddit", "n")), f"{root}/sizes", batch_id, _summed, compact_every)
+    write_run(_summed(rows.where(F.col("author").isNotNull())), f"{root}/members", batch_id, _summed, compact_every)
+    change = read_run(spark, f"{root}/members", MEMBER_SCHEMA, batch_id)
+    prior = read_runs(spark, f"{root}/members", MEMBER_SCHEMA, batch_id)
+    before = _summed(prior.join(change.select("author").distinct(), "author", "left_semi"))
+    write_run(pair_changes(before, change, threshold), f"{root}/pairs", batch_id, _summed, compact_every)
 
 
 def start(comments: DataFrame, root: str, threshold: int = 3, trigger: dict | None = None, compact_every: int = 20):
@@ -120,12 +99,8 @@ def start(comments: DataFrame, root: str, threshold: int = 3, trigger: dict | No
 
 def current(spark: SparkSession, root: str) -> DataFrame:
     """The overlap as of the last committed micro-batch (community_overlap columns)."""
-    pairs = read_batches(spark, f"{root}/pairs", PAIR_SCHEMA)
-    sizes = read_batches(spark, f"{root}/sizes", SIZE_SCHEMA)
-    if pairs is None or sizes is None:
-        return spark.createDataFrame(
-            [], "community_a string, community_b string, shared_authors bigint, comments_a bigint, comments_b bigint"
-        )
+    pairs = read_runs(spark, f"{root}/pairs", PAIR_SCHEMA)
+    sizes = read_runs(spark, f"{root}/sizes", SIZE_SCHEMA)
     shared = (
         pairs.groupBy("community_a", "community_b")
         .agg(F.sum("delta").alias("shared_authors"))

@@ -21,11 +21,11 @@ from commonground.plans.overlap import COMMUNITY_OVERLAP_SQL
 from commonground.plans.quality import COMMENT_UPSERT_SQL
 from commonground.schema import UPDATE_SCHEMA
 from commonground.session import run_folder
+from commonground.sources.folders import MARKER
 from commonground.sources.tables import read_comments, table_path
 from commonground.streaming import overlap, upsert
 from commonground.streaming.common import path_exists, run_to_end, stream_table
 
-ARCHIVE = -1  # stands for the archive where batches are numbered
 COUNTED = ["author", "subreddit"]
 
 
@@ -36,16 +36,16 @@ def _counts(rows: DataFrame, sign: int) -> DataFrame:
 def init_tables(spark: SparkSession, archive: DataFrame, root: str, threshold: int = 3) -> None:
     """Stores the archive's current comments and their overlap, unless they are there."""
     upsert.init_table(spark, archive, f"{root}/comments")
-    if not path_exists(spark, f"{root}/overlap/pairs/batch={ARCHIVE}/_SUCCESS"):
-        overlap.apply_batch(_counts(current_comments(spark, root), 1), ARCHIVE, f"{root}/overlap", threshold)
+    if not path_exists(spark, f"{root}/overlap/pairs/1/0/{MARKER}"):
+        overlap.apply_batch(_counts(current_comments(spark, root), 1), 0, f"{root}/overlap", threshold)
 
 
 def apply_batch(feed: DataFrame, batch_id: int, root: str, threshold: int = 3, compact_every: int = 20) -> None:
-    """Applies one feed batch to the comments, then what it changed to the overlap."""
+    """Applies one feed batch to the comments, then what it changed to the overlap, whose first batch is the archive."""
     upsert.apply_batch(feed, batch_id, f"{root}/comments", compact_every)
     before, after = upsert.replaced_versions(feed.sparkSession, f"{root}/comments", batch_id, COUNTED)
     change = _counts(before, -1).unionByName(_counts(after, 1)).groupBy(*COUNTED).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
-    overlap.apply_batch(change, batch_id, f"{root}/overlap", threshold, compact_every)
+    overlap.apply_batch(change, batch_id + 1, f"{root}/overlap", threshold, compact_every)
 
 
 def start(feed: DataFrame, root: str, threshold: int = 3, compact_every: int = 20, trigger: dict | None = None):

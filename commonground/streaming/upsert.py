@@ -1,10 +1,10 @@
 """Applying the re-crawl feed as a stream to the stored comment table.
 
-The stored table is a base snapshot plus a change log: each micro-batch of
-the feed is stored under ``changes/batch=<id>`` and, every
-``compact_every`` batches, the base is rewritten as a new snapshot that
-folds in all changes so far. The current table is the latest snapshot merged
-with the changes after it, per id the version retrieved last (a feed row
+The stored table is the archive's latest versions plus a change log: each
+micro-batch of the feed is stored as a run and, every ``compact_every``
+batches, runs are merged into a longer one that keeps the latest version of
+each id. The large table is never rewritten. The current table is both
+together, per id the version retrieved last (a feed row
 beats an archive row on a tie, a higher update_seq beats a lower one).
 Because that merge is a maximum, arrival order, redelivery, late rows and
 replays of a batch all leave the result unchanged.
@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 from commonground.operators import dedup as D
 from commonground.schema import COMMENT_COLUMNS, UPDATE_SCHEMA
 from commonground.session import run_folder
-from commonground.sources.folders import replace_folder
+from commonground.sources.folders import MARKER, replace_folder
 from commonground.sources.tables import read_comments, table_path
-from commonground.streaming.common import path_exists, read_batches, run_to_end, stream_table, write_batch
+from commonground.streaming.common import path_exists, read_run, read_runs, run_to_end, stream_table, write_run
 
 SNAPSHOT_SCHEMA = T.StructType(list(UPDATE_SCHEMA.fields) + [T.StructField("source", T.IntegerType())])
 
@@ -37,42 +37,20 @@ def _latest(candidates: DataFrame) -> DataFrame:
 
 def init_table(spark: SparkSession, archive: DataFrame, root: str) -> None:
     """Writes the starting snapshot from the archive (its latest version per id)."""
-    if not path_exists(spark, f"{root}/base/snapshot=-1/_SUCCESS"):
+    if not path_exists(spark, f"{root}/base/{MARKER}"):
         start = _latest(_as_candidates(archive, 0))
-        replace_folder(spark, f"{root}/base/snapshot=-1", start.write.mode("overwrite").parquet)
+        replace_folder(spark, f"{root}/base", start.write.mode("overwrite").parquet)
 
 
-def _snapshots(spark: SparkSession, root: str) -> DataFrame:
-    full = T.StructType(list(SNAPSHOT_SCHEMA.fields) + [T.StructField("snapshot", T.LongType())])
-    return spark.read.schema(full).parquet(f"{root}/base")
-
-
-def _state(spark: SparkSession, root: str, before: int | None = None, snapshots_before: int | None = None) -> DataFrame:
-    """Candidates of the table: the newest snapshot plus the changes after it.
-
-    ``before`` limits the change batches read; ``snapshots_before`` (default:
-    the same) limits the snapshots, so a compaction never reads its own output.
-    """
-    snapshots_before = before if snapshots_before is None else snapshots_before
-    snaps = _snapshots(spark, root)
-    if snapshots_before is not None:
-        snaps = snaps.where(F.col("snapshot") < snapshots_before)
-    newest = snaps.agg(F.max("snapshot")).scalar()
-    base = snaps.where(F.col("snapshot") == newest).drop("snapshot")
-    changes = read_batches(spark, f"{root}/changes", SNAPSHOT_SCHEMA, before=before)
-    if changes is None:
-        return base
-    later = changes.where(F.col("batch") > newest).drop("batch")
-    return base.unionByName(later)
+def _state(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:
+    """Candidates of the table: the archive's versions and those of the first ``batches`` feed batches."""
+    base = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{root}/base")
+    return base.unionByName(read_runs(spark, f"{root}/changes", SNAPSHOT_SCHEMA, batches))
 
 
 def apply_batch(feed: DataFrame, batch_id: int, root: str, compact_every: int = 20) -> None:
-    """Stores one feed batch and, periodically, compacts the table into a new snapshot."""
-    spark = feed.sparkSession
-    write_batch(_as_candidates(feed, 1), f"{root}/changes", batch_id)
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        merged = _latest(_state(spark, root, before=batch_id + 1, snapshots_before=batch_id))
-        replace_folder(spark, f"{root}/base/snapshot={batch_id}", merged.write.mode("overwrite").parquet)
+    """Stores one feed batch."""
+    write_run(_latest(_as_candidates(feed, 1)), f"{root}/changes", batch_id, _latest, compact_every)
 
 
 def start(feed: DataFrame, root: str, compact_every: int = 20, trigger: dict | None = None):
@@ -91,8 +69,8 @@ def replaced_versions(spark: SparkSession, root: str, batch_id: int, columns: li
     An id that was unknown before is only in the second.
     """
     order = ["retrieved_on", "source", "update_seq"]
-    fresh = read_batches(spark, f"{root}/changes", SNAPSHOT_SCHEMA).where(F.col("batch") == batch_id).select("id", *order, *columns)
-    earlier = _state(spark, root, before=batch_id).select("id", *order, *columns)
+    fresh = read_run(spark, f"{root}/changes", SNAPSHOT_SCHEMA, batch_id).select("id", *order, *columns)
+    earlier = _state(spark, root, batch_id).select("id", *order, *columns)
     named = fresh.select(F.col("id").alias("named")).distinct()
     before = _latest(earlier.join(named, F.col("id").eqNullSafe(F.col("named")), "left_semi"))
     return before.select(*columns), _latest(before.unionByName(fresh)).select(*columns)

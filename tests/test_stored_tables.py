@@ -13,7 +13,7 @@ from commonground.operators import graph
 from commonground.plans import ingest
 from commonground.sources import jsonlines as J
 from commonground.sources.folders import replace_folder
-from commonground.streaming import activity, overlap, upsert
+from commonground.streaming import activity, overlap, recrawls, sessions, upsert
 from commonground.streaming import ingest as stream_ingest
 
 from .conftest import rows_of
@@ -23,6 +23,8 @@ STREAMS = [
     overlap.streaming_community_overlap,
     stream_ingest.streaming_dump_ingest,
     upsert.streaming_comment_upsert,
+    recrawls.overlap_under_recrawls,
+    sessions.author_sessions,
 ]
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from itertools import combinations
+from random import Random
 
 import pytest
 from pyspark.sql import Window
@@ -159,3 +162,21 @@ def test_pairs_vanish_when_an_author_is_deleted(spark, sf01, tmp_dir):
     feed = own.where("id = '0'").withColumns({"author": F.lit("[deleted]"), "retrieved_on": F.lit(20).cast("bigint"), "update_seq": F.lit(1).cast("bigint")})
     recrawls.apply_batch(feed, 0, f"{tmp_dir}/state")
     assert recrawls.current_overlap(spark, f"{tmp_dir}/state").count() == 0
+
+
+def test_pair_changes_equal_a_recount(spark, tmp_dir):
+    """Random gains and losses: what the stored changes add up to is the overlap of what is left."""
+    random, left = Random(7), Counter()
+    for batch_id in range(7):
+        change = Counter({(f"u{random.randrange(6)}", random.choice("ABCDE")): random.randint(1, 3) for _ in range(6)})
+        for key in random.sample(sorted(left), len(left) // 2):
+            change[key] -= left[key]
+        left = Counter({k: left[k] + change[k] for k in left | change if left[k] + change[k]})
+        rows = [(author, community, n) for (author, community), n in change.items()]
+        overlap.apply_batch(spark.createDataFrame(rows, "author string, subreddit string, n bigint"), batch_id, tmp_dir, compact_every=2)
+        total = Counter()
+        for (author, _), n in left.items():
+            total[author] += n
+        homes = [sorted(c for a, c in left if a == author) for author in total if total[author] > 3]
+        want = Counter(pair for home in homes for pair in combinations(home, 2))
+        assert {(r.community_a, r.community_b): r.shared_authors for r in overlap.current(spark, tmp_dir).collect()} == want
