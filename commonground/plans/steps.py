@@ -85,26 +85,6 @@ def unpack_pair(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD)
     return P.unpack_pair(O.community_overlap(read_comments(spark, data_dir), threshold))
 
 
-def explode_pairs(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
-    """One row per active author and ordered pair of their communities, self-pairs included.
-
-    Built from the blocked generator (a < b), its mirror and the diagonal, so
-    an author's k^2 rows are produced by many tasks rather than from one array.
-    """
-    members = P.memberships(read_comments(spark, data_dir))
-    active, pairs = P.pairs_from_members(members, threshold)
-    fwd = pairs.select("author", "community_a", "community_b")
-    rev = pairs.select("author", F.col("community_b").alias("community_a"), F.col("community_a").alias("community_b"))
-    diag = active.select("author", F.col("subreddit").alias("community_a"), F.col("subreddit").alias("community_b"))
-    return fwd.unionByName(rev).unionByName(diag)
-
-
-EXPLODE_PAIRS_SQL = _ORDERED_SQL + """
-SELECT a.author, a.subreddit AS community_a, b.subreddit AS community_b
-FROM member a JOIN member b ON a.author = b.author
-"""
-
-
 def filter_by_communities(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """Comments of the ``n`` largest communities (the top-N selection as a semi-join)."""
     comments = read_comments(spark, data_dir)
