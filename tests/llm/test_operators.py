@@ -189,20 +189,39 @@ def test_similarity_join_finds_every_link(docs, block):
     assert near.one_of_each(docs).count() == len({r.class_id for r in found.values()})
 
 
-@pytest.mark.parametrize("part_bytes", [2_000_000, 3_000])
-def test_passages_are_removed_to_the_byte(docs, part_bytes):
+def without_repeated_passages(texts: dict[int, str | None]) -> dict[int, tuple]:
+    """Bytes, removed bytes, removed runs and digest of the rest, by looking every string of 50 bytes up."""
     seen, expected = set(), {}
-    for i, t in texts().items():
+    for i, t in texts.items():
         data = (t or "").encode()
         windows = [data[k : k + 50] for k in range(len(data) - 49)]
         gone = {k + n for k, w in enumerate(windows) if w in seen for n in range(50)}
         seen.update(windows)
         expected[i] = (len(data), len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(bytes(b for k, b in enumerate(data) if k not in gone)).hexdigest())
-    found = passages.repeated_passages(docs, part_bytes=part_bytes).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == expected
+    return expected
+
+
+@pytest.mark.parametrize(("part_bytes", "crowded"), [(2_000_000, passages.CROWDED), (3_000, passages.CROWDED), (2_000_000, 1), (3_000, 4)])
+def test_passages_are_removed_to_the_byte(docs, part_bytes, crowded):
+    found = passages.repeated_passages(docs, part_bytes=part_bytes, crowded=crowded).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == without_repeated_passages(texts())
     assert all(sum(s.end - s.start for s in r.spans) == r.n_removed for r in found)
 
 
+@pytest.mark.parametrize("crowded", [passages.CROWDED, 50])
+def test_line_of_every_document_between_other_texts(spark, crowded):
+    draw = random.Random(11)
+    letters = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    line = "All rights reserved by the owners of this site"  # too short to be removed alone
+    bodies = {i: letters(70) + line + letters(70) for i in range(300)}
+    bodies |= {300 + i: letters(40) + bodies[i][60:130] + letters(40) for i in range(0, 300, 3)}
+    rows = spark.createDataFrame(list(bodies.items()), "doc_id bigint, text string")
+    found = passages.repeated_passages(rows, part_bytes=5_000, crowded=crowded).collect()
+    expected = without_repeated_passages(dict(sorted(bodies.items())))
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == expected
+    assert sum(r.n_removed >= 70 for r in found) == 100
+
+
 def test_toxicity_on_held_out_inflections(spark):
     draw = random.Random(5)
     syllables = ["ra", "ten", "mo", "lis", "ka", "der", "un", "vi"]
