@@ -6,7 +6,9 @@
 * Quantiles use ``percentile_approx`` with a rank error of 1 / accuracy.
 * Similar communities are found by MinHash bands: two communities become a
   candidate when all minimum hashes of a band agree. With 128 bands of two, a
-  pair of similarity 0.3 is missed about 6 times in a million.
+  pair of similarity 0.3 is missed about once in a hundred thousand. Each
+  author is hashed once, into one of 256 bins that keep their lowest hash;
+  authors of small communities are thrown again until the bins are filled.
 * Their Jaccard similarity is estimated from bottom-k sketches: the k smallest
   author hashes of each community. A community with at most k active authors
   keeps its whole set, so its similarities are exact; larger ones are sampled
@@ -24,6 +26,7 @@ from commonground.session import checkpointed
 SKETCH = 1024
 BANDS = 128
 BAND_ROWS = 2
+THROWS_PER_BIN = 6  # leaves one bin in 400 empty
 
 
 def distinct_estimate(rows: DataFrame, key: str, item: str, lg_k: int = 14) -> DataFrame:
@@ -64,15 +67,31 @@ def bottom_k_sketches(members: DataFrame, k: int = SKETCH, salts: int = 64, comm
     )
 
 
-def similar_candidates(members: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS, community: str = "subreddit", author: str = "author") -> DataFrame:
+def similar_candidates(
+    members: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS, community: str = "subreddit", author: str = "author", sketches: DataFrame | None = None
+) -> DataFrame:
     """(community_a, community_b) for communities whose minimum author hashes agree in a whole band.
 
-    Every task keeps one minimum per community and hash function before the
-    shuffle, so what moves grows with the communities, not with their members.
+    An author's first throw picks a bin and a hash in it. Communities whose
+    sketch holds all their authors take further throws from the sketch; a later
+    throw counts only in bins that no earlier one has reached, so communities
+    of different sizes stay comparable. Every task keeps one minimum per
+    community and bin before the shuffle.
     """
-    hashed = members.select(F.col(community).alias("c"), F.xxhash64(author).alias("h"), F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"))
-    lowest = hashed.groupBy("c", "band").agg(*[F.min(F.xxhash64("h", "band", F.lit(r))).alias(f"m{r}") for r in range(rows)])
-    buckets = lowest.select(F.xxhash64("band", *[f"m{r}" for r in range(rows)]).alias("bucket"), "c", F.lit(1).alias("n"))
+    bins = bands * rows
+    whole = (bottom_k_sketches(members, community=community, author=author) if sketches is None else sketches).where("full")
+    throws = F.ceil(F.lit(THROWS_PER_BIN * bins) / F.size("sketch")).cast("int")
+    first = members.select(F.col(community).alias("c"), F.xxhash64(author).alias("h"), F.lit(0).alias("throw"))
+    more = whole.select(F.col(community).alias("c"), F.explode("sketch").alias("h"), throws.alias("n")).where("n > 1")
+    thrown = first.unionByName(more.select("c", "h", F.explode(F.sequence(F.lit(1), F.col("n") - 1)).alias("throw")))
+    mixed = F.xxhash64("h", "throw")
+    placed = thrown.select(
+        "c", F.pmod(mixed, F.lit(bins)).alias("bin"), F.shiftleft(F.col("throw").cast("bigint"), 48).bitwiseOR(F.shiftrightunsigned(mixed, 16)).alias("v")
+    )
+    minima = [f"m{r}" for r in range(rows)]
+    band = F.floor(F.col("bin") / rows).alias("band")
+    lowest = placed.groupBy("c", band).agg(*[F.min(F.when(F.col("bin") % rows == r, F.col("v"))).alias(m) for r, m in enumerate(minima)])
+    buckets = lowest.dropna(subset=minima).select(F.xxhash64("band", *minima).alias("bucket"), "c", F.lit(1).alias("n"))
     _, pairs = P.pairs_from_members(checkpointed(buckets), threshold=0, author="bucket", community="c")
     return pairs.select("community_a", "community_b").distinct()
 
@@ -86,8 +105,8 @@ def minhash_jaccard(members: DataFrame, k: int = SKETCH, min_estimate: float = 0
     the estimate is |A' & B'| / |A' | B'| on the sketches cut at tau.
     """
     members = checkpointed(members)
-    candidates = similar_candidates(members, community=community, author=author)
     sk = checkpointed(bottom_k_sketches(members, k, community=community, author=author))
+    candidates = similar_candidates(members, community=community, author=author, sketches=sk)
     a = sk.select(F.col(community).alias("community_a"), F.col("sketch").alias("sa"), F.col("full").alias("fa"))
     b = sk.select(F.col(community).alias("community_b"), F.col("sketch").alias("sb"), F.col("full").alias("fb"))
     joined = candidates.join(a, "community_a").join(b, "community_b")

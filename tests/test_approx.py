@@ -93,3 +93,16 @@ def test_estimates_on_communities_of_thousands(spark):
     got = {r.community_b: r.jaccard_estimate for r in S.minhash_jaccard(rows).where("community_a = 'A'").collect()}
     for i, shared in enumerate(parts):
         assert abs(got[f"B{i}"] - shared / (12000 - shared)) <= 0.1
+
+
+def test_small_community_inside_a_larger_one(spark):
+    # Made-up communities on both sides of the sketch size; each small one is a third or more of its large one.
+    parts = [(40, 100), (300, 900), (700, 2000), (1000, 1100)]
+    rows = spark.range(0).selectExpr("'' AS subreddit", "'' AS author")
+    for i, (small, large) in enumerate(parts):
+        for name, n in (("s", small), ("t", large)):
+            rows = rows.unionByName(spark.range(n).selectExpr(f"'{name}{i}' AS subreddit", f"concat('{i}-', id) AS author"))
+    got = {(r.community_a, r.community_b): r.jaccard_estimate for r in S.minhash_jaccard(rows).collect()}
+    assert set(got) == {(f"s{i}", f"t{i}") for i in range(len(parts))}
+    for i, (small, large) in enumerate(parts):
+        assert abs(got[f"s{i}", f"t{i}"] - small / large) <= 0.1
