@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from commonground.operators import overlap as O
 from commonground.schema import COMMENT_SCHEMA, INGEST_COLUMNS, OVERLAP_COLUMNS
-from commonground.session import checkpointed, run_folder
+from commonground.session import run_folder
 from commonground.sources import jsonlines as J
 from commonground.sources.dumpfiles import read_dump_files, write_dump_files
 from commonground.sources.folders import replace_folder
@@ -125,13 +125,17 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine:
 
     Rerunning a month replaces only that month's folders, also where the month
     has no such rows any more, and a rerun after a stop rewrites the same
-    content. Lines are read and parsed once, into a checkpoint that both
-    tables are written from. Returns the stored table.
+    content. Lines are read and parsed once, into a staging table split by
+    month and validity: each of the two tables reads its own part of it, and
+    looking months up reads no rows. Returns the stored table.
     """
-    parsed = checkpointed(J.parsed_lines(lines))
-    months = [r[0] for r in parsed.select("dump_month").distinct().collect() if r[0]]  # one per monthly dump
-    good = parsed.where(F.col("comment").isNotNull()).select("comment.*", "dump_month", "dump_file", "line_number").select(*INGEST_COLUMNS)
-    bad = parsed.where(F.col("comment").isNull()).select("dump_file", "line_number", "line", "reason", "dump_month")
+    parsed = J.parsed_lines(lines).withColumn("valid", F.col("comment").isNotNull())
+    staging = run_folder(spark, "parsed_lines")
+    write_parquet(parsed, staging, partition_by=("valid", "dump_month"))
+    staged = read_parquet(spark, staging, parsed.schema)
+    months = [r[0] for r in staged.select("dump_month").distinct().collect() if r[0]]  # one per monthly dump
+    good = staged.where("valid").select("comment.*", "dump_month", "dump_file", "line_number").select(*INGEST_COLUMNS)
+    bad = staged.where("NOT valid").select("dump_file", "line_number", "line", "reason", "dump_month")
     for rows, path in ((good, table), (bad, quarantine)):
         replace_folder(spark, path, lambda to, rows=rows: _replace_months(rows, to, months))
     return read_parquet(spark, table, INGEST_SCHEMA).select(*INGEST_COLUMNS)
