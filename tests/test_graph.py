@@ -45,6 +45,17 @@ def test_pagerank_equals_exact_solution(spark, sf01):
         assert abs(got[name] - exact[i]) <= 1e-4 * exact[i]
 
 
+def test_pagerank_needs_no_list_of_pairs(spark, sf01):
+    active, counts = graph._graph(spark, sf01)
+    by_edges = {r.community: r.pagerank for r in G.pagerank(counts).collect()}
+    got = {r.community: r.pagerank for r in graph.overlap_pagerank(spark, sf01).collect()}
+    assert got == pytest.approx(by_edges, rel=1e-6)
+    # One author in 30,000 communities: 450 million pairs, each community ranked alike.
+    hub = spark.range(30_000).selectExpr("'hub' AS party", "CAST(id AS STRING) AS community", "1 AS w")
+    ranks = G.party_pagerank(hub).selectExpr("count(*) AS n", "min(pagerank) AS low", "max(pagerank) AS high").first()
+    assert ranks.n == 30_000 and ranks.low == pytest.approx(1 / 30_000) == ranks.high
+
+
 def test_components_on_a_long_chain(spark):
     chain = [(f"n{i:03d}", f"n{i + 1:03d}", 2) for i in range(60)] + [("x", "y", 5), ("Zed", "zed", 3)]
     got = {r.community: (r.component, r.component_size) for r in G.components(_edges(spark, chain)).collect()}
