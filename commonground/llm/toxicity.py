@@ -10,14 +10,15 @@ a long harmless remainder cannot dilute.
 
 The letter counts come from every labelled document that is not held out, so
 rare spellings are learnt wherever they occur. Only the three weights that turn
-the evidence into a probability are fitted on a bounded sample, and of the
-letter groups, scoring keeps those that decide most, up to a fixed number.
-Scoring covers every word of every document.
+the evidence into a probability are fitted on a bounded sample.
+Scoring covers every word of every document and uses every letter group; if there
+are too many for a worker's memory, the texts are read once for each part of them.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import re
 from collections.abc import Collection, Iterator
 from typing import NamedTuple
@@ -34,7 +35,7 @@ from commonground.sources.tables import table_path
 ORDER = 5
 DISCOUNT = 0.75
 MAX_LABELLED = 5_000  # documents of each class that the three weights are fitted on, at most
-MAX_GROUPS = 8_000_000  # letter groups that scoring looks up, at most: 96 MB in each Python worker
+MAX_GROUPS = 8_000_000  # letter groups that one pass over the texts looks up, about: 96 MB in each Python worker
 BITS_PER_LABEL = 16
 MAX_LONGS = 2**18  # of the bit table of labelled ids, 2 MB
 TOXIC_FROM = 0.3
@@ -60,8 +61,8 @@ class SpellingRatio:
     """
 
     def __init__(self, ratios: DataFrame):
-        """``ratios`` has gram, ratio and weight, see :func:`letter_ratios`."""
-        found = weightiest(ratios).select("gram", F.col("ratio").cast("float")).toArrow()
+        """``ratios`` has gram and ratio, see :func:`letter_ratios`."""
+        found = ratios.select("gram", F.col("ratio").cast("float")).toArrow()
         letters = (np.array(c.to_pylist(), f"U{ORDER}").view(np.uint32).reshape(-1, ORDER) for c in found["gram"].chunks)
         codes = np.concatenate([np.zeros(1, np.uint64), *(x.astype(np.uint64) @ PLACES for x in letters)])
         order = np.argsort(codes, kind="stable")
@@ -91,11 +92,11 @@ def padded(word: str) -> str:
     return "^" * (ORDER - 1) + word + "$"
 
 
-def weightiest(ratios: DataFrame, most: int = MAX_GROUPS) -> DataFrame:
-    """About ``most`` of ``ratios``, those that speak loudest and most often; all of them if there are fewer."""
-    if (count := ratios.count()) <= most:
-        return ratios
-    return ratios.where(F.col("weight") > ratios.agg(F.percentile_approx("weight", 1 - most / count)).first()[0])
+def in_parts(ratios: DataFrame) -> list[DataFrame]:
+    """``ratios`` in parts of about ``MAX_GROUPS``; a letter group and its context are in the same part."""
+    n = max(1, math.ceil(ratios.count() / MAX_GROUPS))
+    part = F.pmod(F.xxhash64(F.substring("gram", 1, ORDER - 1)), F.lit(n))
+    return [ratios.where(part == i) for i in range(n)] if n > 1 else [ratios]
 
 
 def letter_counts(labelled: DataFrame) -> DataFrame:
@@ -115,12 +116,11 @@ def letter_counts(labelled: DataFrame) -> DataFrame:
 
 
 def letter_ratios(counts: DataFrame) -> DataFrame:
-    """(half, gram, ratio, weight): log p(last letter | toxic) - log p(last letter | ordinary) after the letters before it.
+    """(half, gram, ratio): log p(last letter | toxic) - log p(last letter | ordinary) after the letters before it.
 
     Groups that are one letter shorter are contexts, with the ratio for letters
     that never followed them. There the shared counts cancel out, so only the
-    mass that each class gave away remains. ``weight`` is the size of the ratio
-    times how often it was met.
+    mass that each class gave away remains.
     """
     same = lambda start, length: Window.partitionBy("half", F.substring("gram", start, length))
     context = same(1, ORDER - 1)
@@ -132,16 +132,29 @@ def letter_ratios(counts: DataFrame) -> DataFrame:
     known = counts.withColumns(columns)
     given = {c: F.when(F.col(f"{c}_kinds") > 0, DISCOUNT * F.col(f"{c}_kinds") / F.col(f"{c}_total")).otherwise(1.0) for c in ("toxic", "ordinary")}
     p = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.col(f"{c}_total") + given[c] * F.col("shared") for c in given}
-    seen = F.struct("gram", F.log(p["toxic"] / p["ordinary"]).alias("ratio"), (F.col("toxic") + F.col("ordinary")).alias("uses"))
-    unseen = F.struct(F.substring("gram", 1, ORDER - 1).alias("gram"), F.log(given["toxic"] / given["ordinary"]).alias("ratio"), (F.col("toxic_total") + F.col("ordinary_total")).alias("uses"))
+    seen = F.struct("gram", F.log(p["toxic"] / p["ordinary"]).alias("ratio"))
+    unseen = F.struct(F.substring("gram", 1, ORDER - 1).alias("gram"), F.log(given["toxic"] / given["ordinary"]).alias("ratio"))
     found = known.select("half", F.explode(F.when(F.col("first"), F.array(seen, unseen)).otherwise(F.array(seen))).alias("r"))
-    return found.select("half", "r.gram", "r.ratio", (F.abs("r.ratio") * F.col("r.uses")).alias("weight"))
+    return found.select("half", "r.gram", "r.ratio")
 
 
-def word_evidence(docs: DataFrame, ratio: SpellingRatio) -> DataFrame:
-    """Replaces ``text`` by ``_mean`` and ``_most``: the mean log ratio of its words, and the sum of the two largest."""
+def word_evidence(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Replaces ``text`` by ``_mean`` and ``_most``: the mean log ratio of its words, and the sum of the two largest.
+
+    A word's ratio is the sum over its letters, so each part of ``ratios`` adds
+    its letters to what the parts before it found.
+    """
+    *others, last = in_parts(ratios)
+    for part in others:
+        docs = stored(weighed(docs, SpellingRatio(part), last=False))
+    return weighed(docs, SpellingRatio(last), last=True)
+
+
+def weighed(docs: DataFrame, ratio: SpellingRatio, last: bool) -> DataFrame:
+    """Adds ``ratio`` of each word to ``_words``; the last time, ``_mean`` and ``_most`` replace that column and the text."""
     shared = docs.sparkSession.sparkContext.broadcast(ratio)
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c != "_words" and not (last and c == "text")]
+    begun = "_words" in docs.columns
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
@@ -160,12 +173,17 @@ def word_evidence(docs: DataFrame, ratio: SpellingRatio) -> DataFrame:
 
         for batch in batches:
             found = [ratios(x or "") for x in batch.column("text").to_pylist()]
+            if begun:
+                found = [[x + y for x, y in zip(*both, strict=True)] for both in zip(found, batch.column("_words").to_pylist(), strict=True)]
+            if not last:
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(found, pa.list_(pa.float64()))], [*kept, "_words"])
+                continue
             mean = [sum(x) / len(x) if x else 0.0 for x in found]
             most = [sum(heapq.nlargest(2, x)) for x in found]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(mean, pa.float64()), pa.array(most, pa.float64())], [*kept, "_mean", "_most"])
 
     schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema]
-    return docs.mapInArrow(weigh, ", ".join([*schema, "_mean double", "_most double"]))
+    return docs.mapInArrow(weigh, ", ".join([*schema, *(["_mean double", "_most double"] if last else ["_words array<double>"])]))
 
 
 def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 50) -> np.ndarray:
@@ -180,9 +198,9 @@ def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 50)
 
 
 class ToxicityModel(NamedTuple):
-    """A spelling model and the weights of its two kinds of evidence and of the constant."""
+    """The letter ratios of a spelling model and the weights of its two kinds of evidence and of the constant."""
 
-    ratio: SpellingRatio
+    ratio: DataFrame
     weights: tuple[float, float, float]
 
     def score(self) -> Column:
@@ -209,12 +227,12 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     sample = stored(bodies.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id"))  # two classes of max_labelled ids at most
     scored = []
     for half in (0, 1):
-        others = SpellingRatio(ratios.where(F.col("half") == 1 - half))
+        others = ratios.where(F.col("half") == 1 - half)
         scored += word_evidence(sample.where(F.col("half") == half).select("toxic", "text"), others).collect()
     seen = np.array([tuple(r) for r in scored], float).reshape(-1, 3)
     classes = set(seen[:, 0])
     weights = logistic(seen[:, 1:], seen[:, 0]) if len(classes) == 2 else (0.0, 0.0, 30.0 if classes == {1.0} else -30.0)
-    return ToxicityModel(SpellingRatio(ratios.where(F.col("half") == BOTH)), tuple(map(float, weights)))
+    return ToxicityModel(ratios.where(F.col("half") == BOTH), tuple(map(float, weights)))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -310,3 +310,13 @@ def test_empty_tables(spark, docs):
     if TOKENIZERS:
         results += [packing.packed_documents(none), tokens.prefix_token_steps(none, os.path.join(TOKENIZERS, tokens.MODEL_FILE))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_toxicity_uses_every_letter_group(spark, monkeypatch):
+    # Made-up texts and labels.
+    docs = spark.createDataFrame([(i, f"word{'abcdefgh'[i % 8]}x plain{'klmnop'[i % 6]}y " + ("vilest" if i % 3 == 0 else "kindly")) for i in range(120)] + [(120, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(120)], "doc_id long, toxic int")
+    scores = lambda: {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, labels).collect()}
+    whole = scores()
+    monkeypatch.setattr(toxicity, "MAX_GROUPS", 100)
+    assert scores() == pytest.approx(whole, rel=1e-9)
