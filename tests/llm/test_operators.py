@@ -320,3 +320,13 @@ def test_toxicity_uses_every_letter_group(spark, monkeypatch):
     whole = scores()
     monkeypatch.setattr(toxicity, "MAX_GROUPS", 100)
     assert scores() == pytest.approx(whole, rel=1e-9)
+
+
+def test_filter_of_toxic_texts_uses_every_letter_group(spark, monkeypatch):
+    # Made-up texts and labels.
+    docs = spark.createDataFrame([(i, "some vile words" if i % 3 == 0 else f"some kind words {i % 7}", "web") for i in range(90)], "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(90)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "MAX_GROUPS", 20)
+    kept = toxicity.without_toxic(docs, labels)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {tuple(r) for r in docs.where("doc_id % 3 != 0").collect()}
