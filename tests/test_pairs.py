@@ -231,3 +231,21 @@ def test_comments_of_hot_authors_are_not_shuffled_and_none_is_lost(spark):
     expected = sorted(r.id for r in rows.collect() if r.subreddit and r.author in active)
     assert "hot" in active and len(active) > 100
     assert sorted(r.id for r in kept.collect()) == expected
+
+
+def test_pairs_are_counted_without_being_shuffled(spark):
+    rows = spark.range(3000).selectExpr("concat('a', id % 3) AS author", "format_string('c%04d', id div 3) AS subreddit", "1L AS n")
+    _, pairs = P.pairs_from_members(rows, 0)
+    counts = P.shared_author_counts(pairs)
+    assert counts.agg(F.count(F.lit(1)), F.min("shared_authors"), F.max("shared_authors")).first() == (1000 * 999 // 2, 3, 3)
+    plan = counts._jdf.queryExecution().executedPlan().toString().splitlines()
+    expanded = next(i for i, line in enumerate(plan) if "Generate" in line)
+    assert not any("Exchange" in line for line in plan[:expanded])
+    assert P.pair_tasks(rows)[0] == P.shuffle_partitions(rows)
+
+
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(P, "PAIRS_PER_TASK", 1000)
+    rows = spark.range(200).selectExpr("'a' AS author", "CAST(id AS STRING) AS subreddit", "1L AS n")
+    assert P.pair_tasks(rows)[0] == 20
+    assert P.pairs_from_members(rows, 0)[1].count() == 200 * 199 // 2
