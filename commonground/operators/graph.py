@@ -9,6 +9,9 @@ How per-node tables are joined to the edges is left to adaptive execution.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,14 +107,38 @@ def triangles(counts: DataFrame) -> DataFrame:
     )
 
 
+def spanning_links(edges: DataFrame) -> DataFrame:
+    """(community_a, community_b): ``edges`` without those whose ends are already linked through others of the same task."""
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict = {}
+
+        def top(x):
+            while (up := above.get(x, x)) != x:
+                above[x] = x = above.get(up, up)
+            return x
+
+        for batch in batches:
+            new = []
+            for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                a, b = top(a), top(b)
+                new.append(a != b)
+                above[b] = a
+            yield batch.filter(pa.array(new, pa.bool_()))
+
+    ends = edges.select("community_a", "community_b")
+    return ends.mapInArrow(needed, ends.schema)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components: every node labelled with the smallest name it reaches.
 
     Min-label propagation alternates with pointer jumping (a node adopts its
     label's label), which shortens long chains geometrically. Labels only
     decrease and stay inside the component, so the fixpoint is the minimum.
+    Only :func:`spanning_links` are stored and read in each round.
     """
-    und = both_directions(edges.withColumn("one", F.lit(1)), "one").select("src", "dst")
+    und = both_directions(spanning_links(edges).withColumn("one", F.lit(1)), "one").select("src", "dst")
     und = checkpointed(und)
     labels = und.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
     labels = checkpointed(labels)

@@ -45,15 +45,15 @@ def test_pagerank_equals_exact_solution(spark, sf01):
         assert abs(got[name] - exact[i]) <= 1e-4 * exact[i]
 
 
-def test_pagerank_needs_no_list_of_pairs(spark, sf01):
-    active, counts = graph._graph(spark, sf01)
-    by_edges = {r.community: r.pagerank for r in G.pagerank(counts).collect()}
-    got = {r.community: r.pagerank for r in graph.overlap_pagerank(spark, sf01).collect()}
-    assert got == pytest.approx(by_edges, rel=1e-6)
+def test_pagerank_needs_no_list_of_pairs(spark):
     # One author in 30,000 communities: 450 million pairs, each community ranked alike.
     hub = spark.range(30_000).selectExpr("'hub' AS party", "CAST(id AS STRING) AS community", "1 AS w")
     ranks = G.party_pagerank(hub).selectExpr("count(*) AS n", "min(pagerank) AS low", "max(pagerank) AS high").first()
     assert ranks.n == 30_000 and ranks.low == pytest.approx(1 / 30_000) == ranks.high
+    links = [(p, c, 1) for p, cs in {"x": "abc", "y": "bcd", "z": "ad", "alone": "e"}.items() for c in cs]
+    edges = _edges(spark, [("a", "b", 1), ("a", "c", 1), ("a", "d", 1), ("b", "c", 2), ("b", "d", 1), ("c", "d", 1)])
+    got = {r.community: r.pagerank for r in G.party_pagerank(spark.createDataFrame(links, "party string, community string, w int")).collect()}
+    assert got == pytest.approx({r.community: r.pagerank for r in G.pagerank(edges).collect()}, rel=1e-6)
 
 
 def test_components_on_a_long_chain(spark):
@@ -64,6 +64,12 @@ def test_components_on_a_long_chain(spark):
     assert got["zed"] == ("Zed", 2)
 
 
+def test_components_keep_few_links_of_a_dense_graph(spark):
+    edges = _edges(spark, [(f"{g}{a:02}", f"{g}{b:02}", 2) for g in "xy" for a, b in itertools.combinations(range(60), 2)]).repartition(3)
+    assert G.spanning_links(edges).count() <= 3 * 2 * 59
+    assert {(r.community[0], r.component, r.component_size) for r in G.components(edges).collect()} == {("x", "x00", 60), ("y", "y00", 60)}
+
+
 def test_triangles_brute_force(spark):
     import random
 
