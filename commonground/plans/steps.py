@@ -20,17 +20,17 @@ from commonground.sources.tables import read_comments
 THRESHOLD = 3
 
 
-def _ordered(spark: SparkSession, data_dir: str, threshold: int) -> DataFrame:
-    _, active, counts = O.overlap_pairs(read_comments(spark, data_dir), threshold)
-    return P.ordered_pair_counts(counts, active)
+def _different(spark: SparkSession, data_dir: str, threshold: int) -> DataFrame:
+    """Ordered pairs of different communities, each with its tile."""
+    _, active, counts = O.overlap_pairs(read_comments(spark, data_dir), threshold, tiles=True)
+    ordered = P.ordered_pair_counts(counts, active)
+    named = ordered.withColumnsRenamed({"community_x": "community_a", "community_y": "community_b", "authors": "shared_authors"})
+    return P.drop_self_pairs(named).where(F.col("block_a").isNotNull())  # only the diagonal has no tile; without it, pairs stay where they are
 
 
 def drop_self_pairs(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
     """Active authors per ordered pair of different communities (the diagonal removed)."""
-    ordered = _ordered(spark, data_dir, threshold).select(
-        F.col("community_x").alias("community_a"), F.col("community_y").alias("community_b"), F.col("authors").alias("shared_authors")
-    )
-    return P.drop_self_pairs(ordered)
+    return _different(spark, data_dir, threshold).drop(*P.BLOCKS)
 
 
 _ORDERED_SQL = """
@@ -60,8 +60,8 @@ GROUP BY a.subreddit, b.subreddit
 
 
 def distinct_pairs(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
-    """Mirrored rows collapsed: one row per unordered pair with its shared authors."""
-    return P.distinct_pairs(canonical_pair(spark, data_dir, threshold))
+    """Mirrored rows collapsed, in the tile that counted them: one row per unordered pair with its shared authors."""
+    return P.distinct_pairs(P.canonical_pair(_different(spark, data_dir, threshold))).drop(*P.BLOCKS)
 
 
 DISTINCT_PAIRS_SQL = _ORDERED_SQL + """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from commonground.operators import activity as A
 from commonground.operators import overlap as O
 from commonground.operators import pairs as P
+from commonground.plans import steps
 
 SCHEMA = "id string, author string, subreddit string, body string"
 
@@ -249,3 +250,18 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     rows = spark.range(200).selectExpr("'a' AS author", "CAST(id AS STRING) AS subreddit", "1L AS n")
     assert P.pair_tasks(rows)[0] == 20
     assert P.pairs_from_members(rows, 0)[1].count() == 200 * 199 // 2
+
+
+@pytest.mark.parametrize("job", [steps.distinct_pairs])
+def test_jobs_on_pairs_do_not_shuffle_them(spark, tmp_path, job):
+    # Made-up comments of three authors; small tables are not broadcast, as if they were large.
+    rows = spark.range(600).selectExpr("CAST(id AS STRING) AS id", "concat('a', id % 3) AS author", "format_string('c%02d', id div 3 % 40) AS subreddit")
+    rows.write.parquet(f"{tmp_path}/comments.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    expanded = next(i for i, line in enumerate(plan) if "Generate explode(right_items" in line)
+    small = ("(fraction_sixths", "(author")  # one row for each sample or author
+    assert not [line for line in plan[:expanded] if "Exchange hashpartitioning" in line and not any(key in line for key in small)]
