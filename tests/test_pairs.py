@@ -252,7 +252,7 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     assert P.pairs_from_members(rows, 0)[1].count() == 200 * 199 // 2
 
 
-@pytest.mark.parametrize("job", [steps.distinct_pairs, overlap.overlap_by_sample_fraction, graph.community_similarity])
+@pytest.mark.parametrize("job", [steps.distinct_pairs, overlap.overlap_by_sample_fraction, graph.community_similarity, graph.community_lift])
 def test_jobs_on_pairs_do_not_shuffle_them(spark, tmp_path, job):
     # Made-up comments of three authors; small tables are not broadcast, as if they were large.
     rows = spark.range(600).selectExpr("CAST(id AS STRING) AS id", "concat('a', id % 3) AS author", "format_string('c%02d', id div 3 % 40) AS subreddit")
