@@ -23,9 +23,8 @@ SPAN_WORDS = 64
 
 def both_directions(edges: DataFrame, weight: str = "shared_authors") -> DataFrame:
     """(src, dst, weight) for each unordered edge in both directions."""
-    fwd = edges.select(F.col("community_a").alias("src"), F.col("community_b").alias("dst"), F.col(weight).alias("w"))
-    rev = edges.select(F.col("community_b").alias("src"), F.col("community_a").alias("dst"), F.col(weight).alias("w"))
-    return fwd.unionByName(rev)
+    a, b, w = F.col("community_a"), F.col("community_b"), F.col(weight).alias("w")
+    return edges.select(F.inline(F.array(*[F.struct(x.alias("src"), y.alias("dst"), w) for x, y in ((a, b), (b, a))])))
 
 
 def similarity(counts: DataFrame) -> DataFrame:
@@ -255,8 +254,8 @@ def lift(counts: DataFrame, active: DataFrame) -> DataFrame:
     """Shared authors relative to independent membership: shared * N / (authors_a * authors_b).
 
     N is the number of active authors (a scalar subquery); a lift above 1
-    ``counts`` is as for :func:`similarity`.
     means the two communities share more authors than their sizes explain.
+    ``counts`` is as for :func:`similarity`.
     """
     n = active.select("author").distinct().agg(F.count(F.lit(1))).scalar()
     return counts.withColumn("lift", (F.col("shared_authors") * n / (F.col("authors_a") * F.col("authors_b"))).cast("double"))
