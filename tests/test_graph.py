@@ -143,3 +143,23 @@ def test_bundles_match_all_sets(spark):
         found = bundles.community_bundles(members, min_authors=least_authors, min_share=share).collect()
         assert {tuple(r.communities): (r.n_communities, r.authors) for r in found} == expected
     assert bundles.community_bundles(members.limit(0)).count() == 0
+
+
+def test_label_propagation_needs_no_list_of_pairs(spark):
+    # Two authors in 2,000 communities each, and one who links two of them: 4 million pairs.
+    groups = spark.range(4_000).selectExpr("IF(id < 2000, 'x', 'y') AS party", "format_string('%05d', id) AS community", "1 AS w")
+    link = spark.createDataFrame([("z", "00001", 1), ("z", "03000", 1)], "party string, community string, w int")
+    found = G.party_label_propagation(groups.unionByName(link)).groupBy("label", "cluster_size").count().collect()
+    assert sorted(tuple(r) for r in found) == [("00000", 2_000, 2_000), ("02000", 2_000, 2_000)]
+
+
+def test_labels_are_the_same_from_authors_and_from_edges(spark, sf01):
+    active, counts = graph._graph(spark, sf01)
+    labels = G.party_label_propagation(G.author_parties(active))
+    assert rows_of(labels) == rows_of(G.label_propagation(counts))
+    inside = {r.community: r.label for r in labels.collect()}
+    weight = {c: {} for c in inside}
+    for r in counts.collect():
+        for x, y in ((r.community_a, r.community_b), (r.community_b, r.community_a)):
+            weight[x][inside[y]] = weight[x].get(inside[y], 0) + r.shared_authors
+    assert all(w.get(inside[c], 0) == max(w.values()) for c, w in weight.items())
