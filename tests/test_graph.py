@@ -163,3 +163,12 @@ def test_labels_are_the_same_from_authors_and_from_edges(spark, sf01):
         for x, y in ((r.community_a, r.community_b), (r.community_b, r.community_a)):
             weight[x][inside[y]] = weight[x].get(inside[y], 0) + r.shared_authors
     assert all(w.get(inside[c], 0) == max(w.values()) for c, w in weight.items())
+
+
+def test_cores_need_no_list_of_pairs(spark):
+    # One author in 2,000 communities, and two who link one of them to another.
+    hub = spark.range(2_000).selectExpr("'hub' AS party", "format_string('%05d', id) AS community", "1 AS w")
+    pair = spark.createDataFrame([(p, c, 1) for p in ("p", "q") for c in ("00001", "rim")], "party string, community string, w int")
+    found = {r.community: (r.core, r.shared_total) for r in G.party_cores(hub.unionByName(pair)).collect()}
+    assert found.pop("rim") == (2, 2) and found.pop("00001") == (1_999, 2_001)
+    assert len(found) == 1_999 and set(found.values()) == {(1_999, 1_999)}
