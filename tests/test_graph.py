@@ -112,6 +112,18 @@ def test_triangles_across_bitmap_spans(spark, monkeypatch):
     assert {r.community: r.triangles for r in G.triangles(_edges(spark, edges)).collect()} == expected
 
 
+def test_triangles_from_memberships(spark, monkeypatch):
+    monkeypatch.setattr(G, "NODES_PER_GROUP", 7)
+    monkeypatch.setattr(G, "SPAN_WORDS", 1)
+    draw = random.Random(12)
+    belongs = [draw.sample(range(150), k) for k in [40, 25] + [3] * 60 + [1] * 5]
+    near = {x: {y for cs in belongs if x in cs for y in cs} - {x} for x in range(150)}
+    expected = {str(x): (len(ys), sum(b in near[a] for a, b in itertools.combinations(ys, 2))) for x, ys in near.items() if ys}
+    members = spark.createDataFrame([(str(a), str(c)) for a, cs in enumerate(belongs) for c in cs], "author string, subreddit string")
+    assert {r.community: (r.degree, r.triangles) for r in G.party_triangles(G.author_parties(members)).collect()} == expected
+    assert G.party_triangles(G.author_parties(members.limit(0))).count() == 0
+
+
 def test_cores_match_repeated_peeling(spark):
     draw = random.Random(8)
     weights = {(a, b): draw.randint(1, 6) for a in range(40) for b in range(a + 1, 40) if draw.random() < 0.2}
