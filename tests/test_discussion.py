@@ -74,6 +74,11 @@ def test_history_takes_further_feeds(spark, tmp_dir):
         H.merge_history(spark, second, table, before=table)
 
 
+def test_merging_shuffles_texts_once(spark):
+    rows = H.crawls(comments(spark, {"id": "a", "body": "1"}, {"id": "b", "body": "2"}))
+    assert H.history_rows(rows)._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_a_later_deletion_reaches_stored_versions(spark, tmp_dir):
     H.merge_history(spark, comments(spark, {"id": "a", "author": "made-up-name", "body": "[removed]", "retrieved_on": 1}, {"id": "b", "author": "ann", "retrieved_on": 1}), f"{tmp_dir}/1", erase=True)
     gone = comments(spark, {"update_seq": 1, "id": "a", "author": "[deleted]", "body": "y", "retrieved_on": 2}, {"update_seq": 2, "id": "a", "author": "x", "body": "z", "retrieved_on": 2})
