@@ -74,9 +74,10 @@ def test_history_takes_further_feeds(spark, tmp_dir):
         H.merge_history(spark, second, table, before=table)
 
 
-def test_merging_shuffles_texts_once(spark):
+@pytest.mark.parametrize("erase", [False, True])
+def test_merging_shuffles_texts_once(spark, erase):
     rows = H.crawls(comments(spark, {"id": "a", "body": "1"}, {"id": "b", "body": "2"}))
-    assert H.history_rows(rows)._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert H.history_rows(rows, erase)._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
 
 
 def test_a_later_deletion_reaches_stored_versions(spark, tmp_dir):
