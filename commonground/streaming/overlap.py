@@ -49,7 +49,12 @@ def _summed(changes: DataFrame) -> DataFrame:
 
 
 def pair_changes(before: DataFrame, change: DataFrame, threshold: int) -> DataFrame:
-    """How ``change`` to the memberships ``before`` it alters the shared active authors of each pair."""
+    """How ``change`` to the memberships ``before`` it alters the shared active authors of each pair.
+
+    A pair can have several rows, to be added up: one for authors who became
+    active, one for those who no longer are, and one for those who moved. The
+    first two are counted where the pairs are expanded, so they are not shuffled.
+    """
     now = before.select("author", "subreddit", F.col("n").alias("old"), F.col("n").alias("new"))
     more = change.select("author", "subreddit", F.lit(0).cast("bigint").alias("old"), F.col("n").alias("new"))
     whole = Window.partitionBy("author")
@@ -59,7 +64,7 @@ def pair_changes(before: DataFrame, change: DataFrame, threshold: int) -> DataFr
     def turned(active: str, other: str, n: str, sign: int) -> DataFrame:
         rows = members.where(F.col(active) & ~F.col(other) & (F.col(n) > 0)).select("author", "subreddit", F.col(n).alias("n"))
         _, pairs = P.pairs_from_members(rows, threshold)
-        return pairs.select("community_a", "community_b", F.lit(sign).cast("bigint").alias("delta"))
+        return P.shared_author_counts(pairs).select("community_a", "community_b", (F.col("shared_authors") * sign).alias("delta"))
 
     stayed = members.where("was AND is").select("author", "subreddit", (F.col("old") > 0).alias("had"), (F.col("new") > 0).alias("has"))
     moved = stayed.where("had != has").select("author", F.col("subreddit").alias("moved"), F.col("has").alias("gained"))
@@ -67,7 +72,7 @@ def pair_changes(before: DataFrame, change: DataFrame, threshold: int) -> DataFr
     counts = F.when(F.col("gained"), F.col("has") & (F.col("had") | (F.col("subreddit") > F.col("moved")))).otherwise(F.col("had") & (F.col("has") | (F.col("subreddit") > F.col("moved"))))
     met = stayed.join(moved, "author").where((F.col("subreddit") != F.col("moved")) & counts)
     met = met.select(F.least("subreddit", "moved").alias("community_a"), F.greatest("subreddit", "moved").alias("community_b"), F.when(F.col("gained"), 1).otherwise(-1).cast("bigint").alias("delta"))
-    return _summed(met.unionByName(turned("is", "was", "new", 1)).unionByName(turned("was", "is", "old", -1)))
+    return _summed(met).unionByName(turned("is", "was", "new", 1)).unionByName(turned("was", "is", "old", -1))
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str, threshold: int = 3, compact_every: int = 20) -> None:
@@ -98,18 +103,16 @@ def start(comments: DataFrame, root: str, threshold: int = 3, trigger: dict | No
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:
-    """The overlap as of the last committed micro-batch (community_overlap columns)."""
+    """The overlap as of the last committed micro-batch (community_overlap columns).
+
+    Changes are added up where they meet the size of their first community, so
+    pairs are shuffled once for each of their communities and not for the sum.
+    """
     pairs = read_runs(spark, f"{root}/pairs", PAIR_SCHEMA)
-    sizes = read_runs(spark, f"{root}/sizes", SIZE_SCHEMA)
-    shared = (
-        pairs.groupBy("community_a", "community_b")
-        .agg(F.sum("delta").alias("shared_authors"))
-        .where(F.col("shared_authors") > 0)
-    )
-    total = sizes.groupBy("subreddit").agg(F.sum("n").cast("bigint").alias("comments"))
-    return P.attach_community_sizes(shared, total).select(
-        "community_a", "community_b", F.col("shared_authors").cast("bigint").alias("shared_authors"), "comments_a", "comments_b"
-    )
+    sizes = read_runs(spark, f"{root}/sizes", SIZE_SCHEMA).groupBy("subreddit").agg(F.sum("n").alias("comments"))
+    size_a, size_b = (sizes.select(F.col("subreddit").alias(f"community_{x}"), F.col("comments").alias(f"comments_{x}")) for x in "ab")
+    shared = pairs.join(size_a, "community_a").groupBy("community_a", "community_b", "comments_a").agg(F.sum("delta").alias("shared_authors"))
+    return shared.where(F.col("shared_authors") > 0).join(size_b, "community_b").select("community_a", "community_b", "shared_authors", "comments_a", "comments_b")
 
 
 def streaming_community_overlap(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -180,3 +180,11 @@ def test_pair_changes_equal_a_recount(spark, tmp_dir):
         homes = [sorted(c for a, c in left if a == author) for author in total if total[author] > 3]
         want = Counter(pair for home in homes for pair in combinations(home, 2))
         assert {(r.community_a, r.community_b): r.shared_authors for r in overlap.current(spark, tmp_dir).collect()} == want
+
+
+def test_pairs_are_counted_where_they_are_expanded(spark):
+    members = spark.createDataFrame([("u", c, 2) for c in "ABC"], "author string, subreddit string, n bigint")
+    found = overlap.pair_changes(members.limit(0), members, 3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Union")]
+    assert sorted(map(tuple, found.collect())) == [("A", "B", 1), ("A", "C", 1), ("B", "C", 1)]
